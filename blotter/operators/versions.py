@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.timecols import epoch_micros
+
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -28,8 +30,8 @@ def drop_copies(df: DataFrame) -> DataFrame:
 
 
 def newest_first(ts: str) -> Column:
-    """Sort value that puts later zone-free timestamps first (micros before the epoch)."""
-    return F.expr(f"timestampdiff(MICROSECOND, `{ts}`, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+    """Sort value that puts later zone-free timestamps first (negated wall-clock microseconds)."""
+    return -epoch_micros(ts)
 
 
 def nulls_last(c: str) -> list[Column]:

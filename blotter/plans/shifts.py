@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.parse import year_before
 from blotter.functions.text import folded_key
+from blotter.functions.timecols import epoch_micros, micros_between
 from blotter.operators.aggregates import count_by, with_share_within
 from blotter.operators.ranking import top_k
 from blotter.plans import sqltext as q
@@ -163,15 +164,11 @@ SELECT ward, year, COUNT(*) AS incidents, COUNT(*) / SUM(COUNT(*)) OVER (PARTITI
 WHERE year IS NOT NULL GROUP BY 1, 2"""
 
 
-def _micros_between(start: str, end: str) -> Column:
-    return F.expr(f"timestampdiff(MICROSECOND, `{start}`, `{end}`)")
-
-
 def incident_duration_by_offense(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per offense: incidents with a valid window, mean and longest duration in minutes."""
     rows = distinct_shifts(shift_incidents(spark, base_dir), "offense", "start_at", "end_at") \
         .where(F.col("start_at").isNotNull() & F.col("end_at").isNotNull() & (F.col("end_at") >= F.col("start_at")))
-    micros = rows.select("offense", _micros_between("start_at", "end_at").alias("us"))
+    micros = rows.select("offense", micros_between("start_at", "end_at").alias("us"))
     return micros.groupBy("offense").agg(
         F.count(F.lit(1)).alias("incidents"),
         (F.sum("us").cast("double") / F.count("us") / 60_000_000).alias("mean_minutes"),
@@ -200,7 +197,7 @@ def linked_incident_groups(spark: SparkSession, base_dir: str, gap_minutes: int
     width = gap_minutes * 60_000_000
     rows = distinct_shifts(shift_incidents(spark, base_dir), "block", "start_at") \
         .where(F.col("start_at").isNotNull())
-    t = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', start_at)")
+    t = epoch_micros("start_at")
     timed = rows.select(KEY, "block", t.alias("t")).withColumn("bucket", F.floor(F.col("t") / width))
     buckets = timed.groupBy("block", "bucket").agg(
         F.min("t").alias("first_t"), F.max("t").alias("last_t"),
