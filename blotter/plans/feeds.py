@@ -112,9 +112,13 @@ SELECT line_id, feed, CAST(len(string_split(line, ',')) AS INTEGER) AS field_cou
 FROM report_lines"""
 
 
-def line_reason(line: Column, feed: Column) -> Column:
-    """First validation failure of a raw line ('empty', 'header', 'short', 'bad_date', 'bad_rate') or 'ok'."""
-    text = strip_one_cr(line)
+def line_reason(line: Column, feed: Column, strip_cr: bool = True) -> Column:
+    """First validation failure of a raw line ('empty', 'header', 'short', 'bad_date', 'bad_rate') or 'ok'.
+
+    The line is checked without one trailing carriage return (``strip_cr``),
+    unless the reader already removed it.
+    """
+    text = strip_one_cr(line) if strip_cr else line
     tokens = split_plain(text)
     reason = F.when(text.rlike(r"^\s*$"), "empty") \
               .when(field(tokens, 0).isin(*HEADER_FIRST_FIELDS), "header")

@@ -14,7 +14,8 @@ the table can be read and replaced within one Spark job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from blotter.sources import fs
 
@@ -64,3 +65,34 @@ class VersionedTable:
         out.write.mode("overwrite").parquet(self._version_path(version))
         fs.touch(self.spark, f"{self.path}/{_LEDGER}/{version:012d}", "\n".join(tags) + "\n")
         return version
+
+
+class BatchLog:
+    """An append-only table written one batch folder at a time, with a ledger.
+
+    A batch is written to ``path/batch=<id>`` (replacing any partial earlier
+    attempt) and becomes visible once committed. Readers see only committed
+    batches, so a batch replayed after a failure is neither lost nor doubled.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def committed(self) -> list[int]:
+        return sorted(int(n) for n in fs.list_names(self.spark, f"{self.path}/{_LEDGER}") if n.isdigit())
+
+    def write(self, batch_id: int, df: DataFrame) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+    def commit(self, batch_id: int) -> None:
+        fs.touch(self.spark, f"{self.path}/{_LEDGER}/{batch_id:012d}")
+
+    def read(self) -> DataFrame:
+        done = self.committed()
+        if not done:
+            return self.spark.createDataFrame([], self.schema)
+        with_batch = StructType(self.schema.fields + [StructField("batch", IntegerType())])
+        df = self.spark.read.schema(with_batch).parquet(self.path)
+        return df.where(F.col("batch").isin(done)).drop("batch")
