@@ -18,23 +18,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import checkpointed
 
-def trigram_rows(texts: DataFrame, text: str) -> DataFrame:
-    """One row per (text, 3-character substring), from start positions; texts under 3 characters give none."""
-    positions = F.explode(F.sequence(F.lit(1), F.length(F.col(text)) - 2)).alias("_pos")
-    starts = texts.where(F.length(F.col(text)) >= 3).select(F.col(text).alias("t"), positions)
-    return starts.select("t", F.expr("substring(t, _pos, 3)").alias("gram"))
+
+# Every 3-character window, as overlapping lookahead matches of one regex pass.
+TRIGRAM_PATTERN = "(?s)(?=(.{3}))"
+
+
+def trigram_rows(texts: DataFrame, text: str, key: str) -> DataFrame:
+    """One row per (key, 3-character substring of text); texts under 3 characters give none.
+
+    A single left-to-right regex pass yields all overlapping windows, so the
+    cost is linear in the text length even for long narratives.
+    """
+    windows = F.regexp_extract_all(F.col(text), F.lit(TRIGRAM_PATTERN), 1)
+    return texts.select(F.col(key), F.explode(windows).alias("gram"))
 
 
 def minhash_signatures(grams: DataFrame, key: str, gram: str, n_hashes: int) -> DataFrame:
-    """Per key: its gram set ``g`` and ``n_hashes`` minimum hash values (one seed each).
+    """Per key, ``n_hashes`` minimum hash values over its grams (one seed each).
 
-    ``grams`` holds one row per (key, gram). Each signature value is a
-    plain ``min`` aggregate of a seeded hash, so the signature is one
-    aggregation with map-side combining.
+    ``grams`` holds one row per (key, gram). Every signature value is a
+    plain ``min`` of a seeded hash: fixed-width buffers, so the aggregation
+    runs as one code-generated hash aggregate with map-side combining.
     """
-    return grams.groupBy(key).agg(F.collect_set(gram).alias("g"),
-                                  *[F.min(F.xxhash64(F.col(gram), F.lit(j))).alias(f"_h{j}")
+    return grams.groupBy(key).agg(*[F.min(F.xxhash64(F.col(gram), F.lit(j))).alias(f"_h{j}")
                                     for j in range(n_hashes)])
 
 
@@ -48,23 +56,52 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
+def signature_matches(a: Column, b: Column, n: int) -> Column:
+    """How many of the n signature positions agree."""
+    return F.aggregate(F.sequence(F.lit(0), F.lit(n - 1)), F.lit(0),
+                       lambda acc, i: acc + F.when(F.get(a, i) == F.get(b, i), 1).otherwise(0))
+
+
 def similar_pairs(texts: DataFrame, text: str, threshold: float = 0.6,
-                  bands: int = 32, rows: int = 4) -> DataFrame:
+                  bands: int = 32, rows: int = 4, estimate_margin: float = 0.1) -> DataFrame:
     """Pairs (a, b), a < b, of distinct texts with trigram Jaccard >= threshold.
 
-    ``texts`` holds one row per distinct text.
+    ``texts`` holds one row per distinct text. Steps:
+
+    1. texts get a compact id and are stored once, so trigram rows and joins
+       carry 8-byte ids instead of whole texts;
+    2. MinHash signatures (stored once, read by three branches) and band
+       keys propose candidate pairs;
+    3. candidates whose signature agreement is far below the threshold
+       (by ``estimate_margin``, many standard errors) are set aside using the
+       fixed-size signatures, before any trigram set is shipped;
+    4. the rest are verified with the exact Jaccard of their trigram sets.
     """
-    signed = minhash_signatures(trigram_rows(texts, text), "t", "gram", bands * rows)
-    grams = signed.select("t", "g")
-    banded = signed.select("t", F.posexplode(band_keys(bands, rows)).alias("band", "key"))
+    n = bands * rows
+    indexed = checkpointed(texts.select(F.col(text).alias("t")).withColumn("tid", F.monotonically_increasing_id()))
+    gram_rows = trigram_rows(indexed, "t", "tid")
+    mins = minhash_signatures(gram_rows, "tid", "gram", n)
+    signed = checkpointed(mins.select("tid", F.array(*[F.col(f"_h{j}") for j in range(n)]).alias("sig")))
+    slots = [F.get(F.col("sig"), j).alias(f"_h{j}") for j in range(n)]
+    banded = signed.select("tid", *slots).select("tid", F.posexplode(band_keys(bands, rows)).alias("band", "key"))
     left, right = banded.alias("l"), banded.alias("r")
     candidates = left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.key") == F.col("r.key"))
-                           & (F.col("l.t") < F.col("r.t"))) \
-                     .select(F.col("l.t").alias("a"), F.col("r.t").alias("b")).distinct()
-    ga = grams.select(F.col("t").alias("a"), F.col("g").alias("ga"))
-    gb = grams.select(F.col("t").alias("b"), F.col("g").alias("gb"))
-    verified = candidates.join(ga, "a").join(gb, "b")
-    # Size filter first: Jaccard >= threshold needs min(|A|,|B|) >= threshold * max(|A|,|B|).
-    sizes_ok = F.least(F.size("ga"), F.size("gb")) >= F.greatest(F.size("ga"), F.size("gb")) * threshold
-    scored = verified.where(sizes_ok).select("a", "b", jaccard(F.col("ga"), F.col("gb")).alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
+                           & (F.col("l.tid") < F.col("r.tid"))) \
+                     .select(F.col("l.tid").alias("x"), F.col("r.tid").alias("y")).distinct()
+    sx = signed.select(F.col("tid").alias("x"), F.col("sig").alias("sx"))
+    sy = signed.select(F.col("tid").alias("y"), F.col("sig").alias("sy"))
+    estimated = candidates.join(sx, "x").join(sy, "y") \
+        .where(signature_matches(F.col("sx"), F.col("sy"), n) >= (threshold - estimate_margin) * n) \
+        .select("x", "y")
+    grams = gram_rows.groupBy("tid").agg(F.collect_set("gram").alias("g"))
+    gx = grams.select(F.col("tid").alias("x"), F.col("g").alias("gx"))
+    gy = grams.select(F.col("tid").alias("y"), F.col("g").alias("gy"))
+    verified = estimated.join(gx, "x").join(gy, "y")
+    # Size filter first: Jaccard >= threshold needs min(|X|,|Y|) >= threshold * max(|X|,|Y|).
+    sizes_ok = F.least(F.size("gx"), F.size("gy")) >= F.greatest(F.size("gx"), F.size("gy")) * threshold
+    scored = verified.where(sizes_ok).select("x", "y", jaccard(F.col("gx"), F.col("gy")).alias("similarity")) \
+                     .where(F.col("similarity") >= threshold)
+    tx = indexed.select(F.col("tid").alias("x"), F.col("t").alias("tx"))
+    ty = indexed.select(F.col("tid").alias("y"), F.col("t").alias("ty"))
+    named = scored.join(tx, "x").join(ty, "y")
+    return named.select(F.least("tx", "ty").alias("a"), F.greatest("tx", "ty").alias("b"), "similarity")

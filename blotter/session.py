@@ -13,7 +13,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -75,3 +75,16 @@ def job_dir(spark: SparkSession, job: str, input_dir: str) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A folder path that does not exist yet, for jobs that must write anew."""
     return f"{shared_root(spark)}/blotter/{job}/run-{uuid.uuid4().hex[:16]}"
+
+
+def checkpointed(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once as a table in the shared folder and read it back.
+
+    Cuts the lineage of small intermediate results that several branches
+    of a plan read: they are computed once, and the files survive the loss
+    of any executor.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
