@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.classify import classify
+from blotter.functions.classify import DEFAULT_RULES, classify
 from blotter.functions.fields import csv_field, field, split_csv, split_plain, strip_one_cr
 from blotter.functions.parse import (
     DECIMAL_NUMERAL,
@@ -29,6 +29,7 @@ from blotter.functions.parse import (
 )
 from blotter.functions.text import trim_control
 from blotter.operators.aggregates import count_by, mean_by, with_share_within
+from blotter.operators.filters import filter_year_optional
 from blotter.operators.ranking import sort_by_key, top_k
 from blotter.plans import sqltext as q
 from blotter.session import fresh_dir, job_dir
@@ -244,10 +245,40 @@ def top_offence_categories_quoted(spark: SparkSession, base_dir: str, years: tup
 
 # ---------------------------------------------------------------- whole report jobs over feed lines
 
-def _tokens(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
-    spec = FEEDS[feed]
-    return feed_lines(spark, base_dir, feed).select(split_plain("line").alias("t")) \
-                                            .where(F.size("t") >= spec.min_fields)
+def _split(lines: DataFrame, spec: Feed) -> DataFrame:
+    """Raw lines split at every comma, short lines dropped."""
+    return lines.select(split_plain("line").alias("t")).where(F.size("t") >= spec.min_fields)
+
+
+def rate_means_from_lines(lines: DataFrame, years: tuple[int, int] = (2017, 2021)) -> DataFrame:
+    """Mean rate per year from rates-feed lines (field 0 year, field 2 rate), every line counted."""
+    rows = _split(lines, FEEDS["rates"]).select(parse_int(field(F.col("t"), 0)).alias("year"),
+                                                parse_decimal(field(F.col("t"), 2)).alias("rate")) \
+        .where(F.col("year").between(*years) & F.col("rate").isNotNull())
+    return sort_by_key(mean_by(rows, "year", "rate", "mean_rate"), "year")
+
+
+def top_categories_from_lines(lines: DataFrame, years: tuple[int, int] = (2017, 2022), k: int = 5,
+                              rules=DEFAULT_RULES) -> DataFrame:
+    """The k most frequent categories of offences-feed lines dated in the year range."""
+    rows = _split(lines, FEEDS["offences"]).where(year_before(field(F.col("t"), 6), "/").between(*years)) \
+        .select(classify(field(F.col("t"), 1), rules).alias("category"))
+    return top_k(count_by(rows, "category", "occurrences"), "occurrences", "category", k)
+
+
+def top_cities_from_lines(lines: DataFrame, years: tuple[int, int] = (2020, 2022), k: int = 5) -> DataFrame:
+    """The k trimmed cities with the most places-feed lines starting in the year range."""
+    rows = _split(lines, FEEDS["places"]).where(year_third_slash_part(field(F.col("t"), 3)).between(*years)) \
+        .select(trim_control(field(F.col("t"), 9)).alias("city"))
+    return top_k(count_by(rows, "city", "occurrences"), "occurrences", "city", k)
+
+
+def top_periods_from_lines(lines: DataFrame, year: int | None = None, k: int = 5) -> DataFrame:
+    """The k most frequent verbatim shift labels of periods-feed lines, optionally of one year."""
+    split = _split(lines, FEEDS["periods"])
+    kept = filter_year_optional(split, year_before(field(F.col("t"), 4), "-"), year)
+    rows = kept.select(field(F.col("t"), 5).alias("period"))
+    return top_k(count_by(rows, "period", "occurrences"), "occurrences", "period", k)
 
 
 def _store(df: DataFrame, out_dir: str, header: list[str], order: list[Column], numeric: list[str],
@@ -260,40 +291,28 @@ def _store(df: DataFrame, out_dir: str, header: list[str], order: list[Column],
 
 
 def rates_report(spark: SparkSession, base_dir: str, out_dir: str, years: tuple[int, int] = (2017, 2021)) -> DataFrame:
-    tokens = _tokens(spark, base_dir, "rates")
-    rows = tokens.select(parse_int(field(F.col("t"), 0)).alias("year"),
-                         parse_decimal(field(F.col("t"), 2)).alias("rate")) \
-                 .where(F.col("year").between(*years) & F.col("rate").isNotNull())
-    means = mean_by(rows, "year", "rate", "mean_rate")
-    spark_out = _store(means, out_dir, ["Year", "CrimeRate"], [F.col("year")], ["Year", "CrimeRate"],
-                       ["year", "mean_rate"], "double")
-    return sort_by_key(spark_out.select(F.col("year").cast("int"), "mean_rate"), "year")
+    means = rate_means_from_lines(feed_lines(spark, base_dir, "rates"), years)
+    stored = _store(means, out_dir, ["Year", "CrimeRate"], [F.col("year")], ["Year", "CrimeRate"],
+                    ["year", "mean_rate"], "double")
+    return sort_by_key(stored.select(F.col("year").cast("int"), "mean_rate"), "year")
 
 
 def offences_report(spark: SparkSession, base_dir: str, out_dir: str, years: tuple[int, int] = (2017, 2022),
                     k: int = 5) -> DataFrame:
-    tokens = _tokens(spark, base_dir, "offences")
-    rows = tokens.where(year_before(field(F.col("t"), 6), "/").between(*years)) \
-                 .select(classify(field(F.col("t"), 1)).alias("category"))
-    top = top_k(count_by(rows, "category", "occurrences"), "occurrences", "category", k)
+    top = top_categories_from_lines(feed_lines(spark, base_dir, "offences"), years, k)
     return _store(top, out_dir, ["CrimeType", "Occurrence"], [F.desc("occurrences"), F.asc("category")],
                   ["Occurrence"], ["category", "occurrences"], "bigint")
 
 
 def places_report(spark: SparkSession, base_dir: str, out_dir: str, years: tuple[int, int] = (2020, 2022),
                   k: int = 5) -> DataFrame:
-    tokens = _tokens(spark, base_dir, "places")
-    rows = tokens.where(year_third_slash_part(field(F.col("t"), 3)).between(*years)) \
-                 .select(trim_control(field(F.col("t"), 9)).alias("city"))
-    top = top_k(count_by(rows, "city", "occurrences"), "occurrences", "city", k)
+    top = top_cities_from_lines(feed_lines(spark, base_dir, "places"), years, k)
     return _store(top, out_dir, ["City", "Occurrence"], [F.desc("occurrences"), F.asc("city")],
                   ["Occurrence"], ["city", "occurrences"], "bigint")
 
 
 def periods_report(spark: SparkSession, base_dir: str, out_dir: str, k: int = 5) -> DataFrame:
-    tokens = _tokens(spark, base_dir, "periods")
-    rows = tokens.select(field(F.col("t"), 5).alias("period"))
-    top = top_k(count_by(rows, "period", "occurrences"), "occurrences", "period", k)
+    top = top_periods_from_lines(feed_lines(spark, base_dir, "periods"), None, k)
     return _store(top, out_dir, ["Time", "Occurrence"], [F.desc("occurrences"), F.asc("period")],
                   ["Occurrence"], ["period", "occurrences"], "bigint")
 
