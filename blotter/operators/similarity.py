@@ -1,6 +1,7 @@
 """Near-duplicate texts by character-trigram Jaccard similarity.
 
-MinHash signatures with banded locality-sensitive hashing propose candidate
+Texts are compared as sets of character trigrams. MinHash signatures with
+banded locality-sensitive hashing propose candidate
 pairs: two texts become candidates when all hashes of at least one band
 agree. With ``bands`` bands of ``rows`` hashes, a pair of similarity s is
 proposed with probability 1 - (1 - s^rows)^bands (about 0.99 at s = 0.6 for
@@ -21,18 +22,31 @@ from pyspark.sql import functions as F
 from blotter.session import checkpointed
 
 
-# Every 3-character window, as overlapping lookahead matches of one regex pass.
-TRIGRAM_PATTERN = "(?s)(?=(.{3}))"
+# One match per code point (a character outside the basic plane is one match).
+CODE_POINT_PATTERN = "(?s)."
 
 
-def trigram_rows(texts: DataFrame, text: str, key: str) -> DataFrame:
-    """One row per (key, 3-character substring of text); texts under 3 characters give none.
+def trigram_codes(texts: DataFrame, text: str, key: str) -> DataFrame:
+    """One row per (key, trigram) with the trigram as an exact 63-bit code.
 
-    A single left-to-right regex pass yields all overlapping windows, so the
-    cost is linear in the text length even for long narratives.
+    A text is split into code points in one regex pass; the windows are the
+    rows of three arrays shifted by one and two, so the cost is linear in
+    the text length. Each code point is below 2^21, so packing three of them
+    into one long (21 bits each) is injective: equal codes mean equal
+    trigrams, and sets of codes give exact Jaccard similarities while
+    shuffling 8-byte values instead of strings.
     """
-    windows = F.regexp_extract_all(F.col(text), F.lit(TRIGRAM_PATTERN), 1)
-    return texts.select(F.col(key), F.explode(windows).alias("gram"))
+    chars = texts.select(F.col(key), F.regexp_extract_all(F.col(text), F.lit(CODE_POINT_PATTERN), 0).alias("c0"))
+    shifted = chars.select(key, "c0", F.slice("c0", 2, F.size("c0")).alias("c1"),
+                           F.slice("c0", 3, F.size("c0")).alias("c2"))
+    windows = shifted.select(key, F.explode(F.arrays_zip("c0", "c1", "c2")).alias("w")) \
+                     .where(F.col("w.c2").isNotNull())
+
+    def point(c: str) -> Column:
+        return F.ascii(F.col(c)).cast("long")
+
+    code = F.shiftleft(point("w.c0"), 42).bitwiseOR(F.shiftleft(point("w.c1"), 21)).bitwiseOR(point("w.c2"))
+    return windows.select(key, code.alias("gram"))
 
 
 def minhash_signatures(grams: DataFrame, key: str, gram: str, n_hashes: int) -> DataFrame:
@@ -79,7 +93,7 @@ def similar_pairs(texts: DataFrame, text: str, threshold: float = 0.6,
     """
     n = bands * rows
     indexed = checkpointed(texts.select(F.col(text).alias("t")).withColumn("tid", F.monotonically_increasing_id()))
-    gram_rows = trigram_rows(indexed, "t", "tid")
+    gram_rows = trigram_codes(indexed, "t", "tid")
     mins = minhash_signatures(gram_rows, "tid", "gram", n)
     signed = checkpointed(mins.select("tid", F.array(*[F.col(f"_h{j}") for j in range(n)]).alias("sig")))
     slots = [F.get(F.col("sig"), j).alias(f"_h{j}") for j in range(n)]

@@ -90,3 +90,22 @@ def test_code_classifier_beats_majority_class(spark, sf001):
     codes = [r[2] for r in rows]
     majority = max(codes.count(c) for c in set(codes)) / len(codes)
     assert accuracy > max(0.5, majority + 0.2), (accuracy, majority)
+
+
+def test_similar_pairs_on_odd_texts(spark):
+    from blotter.operators.similarity import similar_pairs
+
+    # Made-up texts: emoji outside the basic plane, accents, tabs, texts under three characters.
+    texts = ["theft of bicycle 😀", "theft of bicycle 😀!", "theft of bicycles 😀", "théft of bicycle",
+             "ab", "", "a😀", "abcdef", "abcdeg", "zzzz zzzz", "zzzz zzzz z", "x\ty\tz w", "x\ty\tz wv"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    want = {}
+    for i, a in enumerate(texts):
+        for b in texts[i + 1:]:
+            ga, gb = _grams(a), _grams(b)
+            if ga and gb and len(ga & gb) / len(ga | gb) >= 0.6:
+                want[(min(a, b), max(a, b))] = len(ga & gb) / len(ga | gb)
+    got = {(a, b): s for a, b, s in spark_rows(similar_pairs(df, "t", 0.6))}
+    assert want and got.keys() <= want.keys()
+    assert len(got) >= 0.95 * len(want)
+    assert all(abs(got[k] - want[k]) < 1e-12 for k in got)
