@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from blotter.functions.classify import DEFAULT_RULES, Rules, classify, is_unclassified
 from blotter.functions.parse import valid_slash_date, year_before
 from blotter.functions.text import normalize_description
-from blotter.operators.aggregates import count_by, total_of, with_share
+from blotter.operators.aggregates import count_by, with_share, with_share_within
 from blotter.operators.ranking import top_k, top_k_per_group
 from blotter.operators.versions import latest_per_key
 from blotter.plans import sqltext as q
@@ -330,13 +330,14 @@ WHERE mo_code IS NOT NULL GROUP BY 1"""
 def mo_code_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many current reports list each unordered pair of different codes.
 
-    Pairs are formed within one report's own (small) code list.
+    Pairs are formed within one report's own (small) code list: the list is
+    exploded twice and ordered pairs a < b are kept, all in generated code.
     """
-    rows = current(reports(spark, base_dir), ["mo_codes"]).select(_distinct_codes().alias("codes"))
-    pairs = F.expr("""flatten(transform(sequence(0, size(codes) - 2), i ->
-        transform(sequence(i + 1, size(codes) - 1), j -> named_struct('code_a', codes[i], 'code_b', codes[j]))))""")
-    exploded = rows.where(F.size("codes") >= 2).select(F.explode(pairs).alias("p"))
-    return count_by(exploded.select("p.code_a", "p.code_b"), ["code_a", "code_b"], "reports")
+    rows = current(reports(spark, base_dir), ["mo_codes"]).select(_distinct_codes().alias("codes")) \
+        .where(F.size("codes") >= 2)
+    firsts = rows.select(F.explode("codes").alias("code_a"), "codes")
+    pairs = firsts.select("code_a", F.explode("codes").alias("code_b")).where(F.col("code_a") < F.col("code_b"))
+    return count_by(pairs, ["code_a", "code_b"], "reports")
 
 
 MO_CODE_PAIRS_SQL = f"""
@@ -378,3 +379,46 @@ def _normalized_sql(x: str) -> str:
 DESCRIPTION_VARIANTS_SQL = f"""
 SELECT {_normalized_sql('description')} AS normalized, COUNT(DISTINCT description) AS variants, COUNT(*) AS rows
 FROM offence_reports WHERE description IS NOT NULL GROUP BY 1"""
+
+
+
+def district_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current reports per area, reporting district and category: which districts drive a category."""
+    rows = current(reports(spark, base_dir), ["area_name", "reporting_district", "description"]) \
+        .where(F.col("description").isNotNull())
+    return count_by(rows.select("area_name", "reporting_district", category()),
+                    ["area_name", "reporting_district", "category"], "reports")
+
+
+DISTRICT_CATEGORY_COUNTS_SQL = f"""
+SELECT area_name, reporting_district, {q.classify('description')} AS category, COUNT(*) AS reports
+FROM {q.CURRENT_OFFENCES} WHERE description IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+def victim_sex_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current reports per category and recorded victim sex ('unknown' when missing), with the share in the category."""
+    rows = current(reports(spark, base_dir), ["description", "victim_sex"]).where(F.col("description").isNotNull())
+    sex = F.coalesce(F.col("victim_sex"), F.lit("unknown")).alias("victim_sex")
+    counts = count_by(rows.select(category(), sex), ["category", "victim_sex"], "reports")
+    return with_share_within(counts, "reports", "category")
+
+
+VICTIM_SEX_BY_CATEGORY_SQL = f"""
+SELECT category, victim_sex, COUNT(*) AS reports, COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY category) AS share
+FROM (SELECT {q.classify('description')} AS category, coalesce(victim_sex, 'unknown') AS victim_sex
+  FROM {q.CURRENT_OFFENCES} WHERE description IS NOT NULL) GROUP BY 1, 2"""
+
+
+def premise_repeat_offences(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each area, the k premise types with the most current reports (repeat locations)."""
+    rows = current(reports(spark, base_dir), ["area_name", "premise"]).where(F.col("premise").isNotNull())
+    ranked = top_k_per_group(count_by(rows, ["area_name", "premise"], "reports"), "area_name", "reports",
+                             "premise", k)
+    return ranked.select("area_name", F.col("rank").cast("int"), "premise", "reports")
+
+
+PREMISE_REPEAT_OFFENCES_SQL = f"""
+SELECT area_name, CAST(rank AS INTEGER) AS rank, premise, reports FROM (
+  SELECT *, row_number() OVER (PARTITION BY area_name ORDER BY reports DESC, premise) AS rank FROM (
+    SELECT area_name, premise, COUNT(*) AS reports FROM {q.CURRENT_OFFENCES}
+    WHERE premise IS NOT NULL GROUP BY 1, 2)) WHERE rank <= 10"""

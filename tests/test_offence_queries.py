@@ -25,6 +25,9 @@ CASES = [
     ("mo_code_pairs", o.mo_code_pairs, o.MO_CODE_PAIRS_SQL, False),
     ("status_transitions", o.status_transitions, o.STATUS_TRANSITIONS_SQL, False),
     ("description_variants", o.description_variants, o.DESCRIPTION_VARIANTS_SQL, False),
+    ("district_category_counts", o.district_category_counts, o.DISTRICT_CATEGORY_COUNTS_SQL, False),
+    ("victim_sex_by_category", o.victim_sex_by_category, o.VICTIM_SEX_BY_CATEGORY_SQL, False),
+    ("premise_repeat_offences", o.premise_repeat_offences, o.PREMISE_REPEAT_OFFENCES_SQL, False),
 ]
 
 
