@@ -7,8 +7,9 @@ a ledger of applied batch dates, so a stopped job resumes after the last
 recorded merge and reapplying a batch is harmless.
 
 Because "latest version wins" is associative and commutative, consecutive
-pending dates can be merged in one pass; ``dates_per_merge`` sets how many
-daily batches each merge (one table version) applies.
+pending dates can be merged in one pass: a catch-up run applies every pending
+date in one merge (one shuffle) by default, while ``dates_per_merge`` bounds
+how many daily batches each merge (one table version) applies.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ def batch_dates(df: DataFrame) -> list[dt.date]:
     return [r[0] for r in df.select(F.to_date(UPDATED).alias("d")).distinct().orderBy("d").collect()]
 
 
-def apply_daily_batches(spark: SparkSession, deliveries: DataFrame, out_dir: str, dates_per_merge: int = 366,
-                        max_merges: int | None = None) -> DataFrame:
+def apply_daily_batches(spark: SparkSession, deliveries: DataFrame, out_dir: str,
+                        dates_per_merge: int | None = None, max_merges: int | None = None) -> DataFrame:
     """Apply every not-yet-applied delivery date to the stored table; return the current table.
 
     ``max_merges`` stops after that many merges, as a stop would.
@@ -38,11 +39,12 @@ def apply_daily_batches(spark: SparkSession, deliveries: DataFrame, out_dir: str
     table = VersionedTable(spark, out_dir, deliveries.schema)
     applied = table.applied_tags()
     pending = [d for d in batch_dates(deliveries) if d.isoformat() not in applied]
+    step = dates_per_merge or max(1, len(pending))
     merges = 0
-    for start in range(0, len(pending), dates_per_merge):
+    for start in range(0, len(pending), step):
         if max_merges is not None and merges >= max_merges:
             break
-        chunk = pending[start:start + dates_per_merge]
+        chunk = pending[start:start + step]
         day = F.to_date(UPDATED)
         batch = deliveries.where(day.between(F.lit(chunk[0]), F.lit(chunk[-1])))
         merged = upsert_latest(table.read(), batch, KEY, UPDATED)
