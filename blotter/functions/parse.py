@@ -27,10 +27,18 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
-def parse_int(c: Column | str) -> Column:
-    """Integer numeral to int; leading zeros and surrounding white space allowed, else NULL."""
+def is_int_numeral(c: Column | str) -> Column:
+    """True when the text is an integer numeral (any length), surrounding white space allowed."""
+    return _col(c).rlike(INT_NUMERAL)
+
+
+def parse_int(c: Column | str, dtype: str = "int") -> Column:
+    """Integer numeral to ``dtype`` (int or bigint); leading zeros and surrounding white space allowed.
+
+    Text that is not a numeral, or does not fit the type, gives NULL.
+    """
     c = _col(c)
-    return F.when(c.rlike(INT_NUMERAL), strip_ws(c).try_cast("int"))
+    return F.when(c.rlike(INT_NUMERAL), strip_ws(c).try_cast(dtype))
 
 
 def parse_decimal(c: Column | str) -> Column:

@@ -22,6 +22,7 @@ from blotter.functions.classify import DEFAULT_RULES, classify
 from blotter.functions.fields import csv_field, field, split_csv, split_plain, strip_one_cr
 from blotter.functions.parse import (
     DECIMAL_NUMERAL,
+    is_int_numeral,
     parse_decimal,
     parse_int,
     year_before,
@@ -186,7 +187,7 @@ def drop_repeated_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     lines = feed_lines(spark, base_dir)
     headers = lines.where((F.col("line_no") == 1) & (F.col("line") != "")
-                          & parse_int(field(split_plain("line"), 0)).isNull()) \
+                          & ~is_int_numeral(field(split_plain("line"), 0))) \
                    .select("file_name", F.col("line").alias("_header"))
     joined = lines.join(headers, "file_name", "left")
     kept = joined.where(F.col("_header").isNull() | ~F.col("line").contains(F.col("_header")))
@@ -195,7 +196,7 @@ def drop_repeated_headers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 DROP_REPEATED_HEADERS_SQL = f"""
 WITH h AS (SELECT file_name, line AS header FROM report_lines WHERE line_no = 1 AND line <> ''
-  AND {q.parse_int("string_split(line, ',')[1]")} IS NULL)
+  AND NOT regexp_matches(string_split(line, ',')[1], '^\\s*[+-]?[0-9]+\\s*$'))
 SELECT l.line_id, l.feed, l.file_name, l.line_no, l.line FROM report_lines l LEFT JOIN h USING (file_name)
 WHERE h.header IS NULL OR NOT contains(l.line, h.header)"""
 
@@ -214,7 +215,7 @@ def parsed_offence_lines(lines: DataFrame) -> DataFrame:
     fields = {name: csv_field(F.col("t"), i) for i, name in enumerate(OFFENCE_CSV_FIELDS)}
     return parsed.select(
         "line_id", F.size("t").alias("field_count"),
-        parse_int(fields["report_id"]).cast("bigint").alias("report_id"),
+        parse_int(fields["report_id"], "bigint").alias("report_id"),
         *[fields[n].alias(n) for n in ("description", "area", "premise", "weapon", "status", "date_reported")],
         parse_decimal(fields["lat"]).alias("lat"), parse_decimal(fields["lon"]).alias("lon"))
 

@@ -72,8 +72,9 @@ def read_headed_csv(spark: SparkSession, path: str, numeric: Sequence[str] = (),
 
     Column names come from the header. Lines equal to the header that appear
     again later in a file are not data. Text keeps leading and trailing
-    spaces and quotes are resolved; empty text stays ''. Columns named in
-    ``numeric`` are read as ``numeric_type`` (NULL if unreadable).
+    spaces and quotes are resolved; an empty text field reads as '' (the
+    file cannot tell it from a missing value). Columns named in ``numeric``
+    are read as ``numeric_type`` (NULL if unreadable).
     """
     raw = (spark.read.option("header", "true").option("multiLine", "true")
            .option("quote", '"').option("escape", '"')
@@ -86,4 +87,5 @@ def read_headed_csv(spark: SparkSession, path: str, numeric: Sequence[str] = (),
         is_header = is_header & (F.col(name) == F.lit(name))
     data = raw.where(~F.coalesce(is_header, F.lit(False)))
     return data.select(*[
-        F.col(n).try_cast(numeric_type).alias(n) if n in numeric else F.col(n) for n in names])
+        F.col(n).try_cast(numeric_type).alias(n) if n in numeric else F.coalesce(F.col(n), F.lit("")).alias(n)
+        for n in names])

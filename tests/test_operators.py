@@ -80,3 +80,20 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_share_total_is_a_scalar_subquery_not_a_join(spark, sf001):
     plan = offences.offence_category_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Subquery" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_headed_csv_round_trip_keeps_odd_values(spark, scratch):
+    from blotter.sources.sinks import read_headed_csv, read_result_lines, write_headed_csv
+
+    # Made-up categories: a comma, quotes, outer spaces and a tab, an empty text, non-ASCII.
+    rows = [("Theft, attempted", 9), ('Say "hi"', 8), ("  padded\t", 7), ("", 6), ("Vandalism – misdemeanor", 5)]
+    df = spark.createDataFrame(rows, "category string, occurrences long")
+    folder = f"{scratch}/report"
+    order = [df.occurrences.desc()]
+    write_headed_csv(df, folder, ["CrimeType", "Occurrence"], order, mode="overwrite")
+    write_headed_csv(df, folder, ["CrimeType", "Occurrence"], order, mode="overwrite")
+    lines = [r[1] for r in read_result_lines(spark, folder).orderBy("line_no").collect()]
+    assert lines == ["CrimeType,Occurrence", '"Theft, attempted",9', '"Say ""hi""",8', "  padded\t,7", ",6",
+                     "Vandalism – misdemeanor,5"]
+    back = spark_rows(read_headed_csv(spark, folder, numeric=["Occurrence"]))
+    assert sorted(back) == sorted(rows)
