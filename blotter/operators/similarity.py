@@ -8,10 +8,10 @@ proposed with probability 1 - (1 - s^rows)^bands (about 0.99 at s = 0.6 for
 32 x 4). Every candidate is then verified with the exact Jaccard similarity
 of its trigram sets, so no returned pair is below the threshold.
 
-Signatures are grouped minimums of seeded hashes over exploded trigrams and
-bands are hashes of signature slices, all code-generated expressions; the
-shuffles are the signature aggregation, the join on band keys and the
-distinct over candidate pairs.
+Signatures are grouped minimums of seeded hashes over exploded trigram codes
+and bands are hashes of signature slices, all code-generated expressions; the
+shuffles are the signature aggregations, the join on band keys, the distinct
+over candidate pairs and the verification joins.
 """
 
 from __future__ import annotations
@@ -49,15 +49,27 @@ def trigram_codes(texts: DataFrame, text: str, key: str) -> DataFrame:
     return windows.select(key, code.alias("gram"))
 
 
+# Hashes per aggregation: below Spark's field limit for whole-stage code generation.
+HASHES_PER_PASS = 64
+
+
 def minhash_signatures(grams: DataFrame, key: str, gram: str, n_hashes: int) -> DataFrame:
-    """Per key, ``n_hashes`` minimum hash values over its grams (one seed each).
+    """Per key, ``sig``: ``n_hashes`` minimum hash values over its grams (one seed each).
 
     ``grams`` holds one row per (key, gram). Every signature value is a
-    plain ``min`` of a seeded hash: fixed-width buffers, so the aggregation
-    runs as one code-generated hash aggregate with map-side combining.
+    plain ``min`` of a seeded hash (fixed-width buffers, map-side combining).
+    The seeds are split into passes of at most ``HASHES_PER_PASS`` so each
+    aggregation stays inside generated code; the passes join on the key.
     """
-    return grams.groupBy(key).agg(*[F.min(F.xxhash64(F.col(gram), F.lit(j))).alias(f"_h{j}")
-                                    for j in range(n_hashes)])
+    parts = []
+    for start in range(0, n_hashes, HASHES_PER_PASS):
+        seeds = range(start, min(n_hashes, start + HASHES_PER_PASS))
+        mins = grams.groupBy(key).agg(*[F.min(F.xxhash64(F.col(gram), F.lit(j))).alias(f"_h{j}") for j in seeds])
+        parts.append(mins.select(key, F.array(*[F.col(f"_h{j}") for j in seeds]).alias(f"_s{start}")))
+    joined = parts[0]
+    for part in parts[1:]:
+        joined = joined.join(part, key)
+    return joined.select(key, F.concat(*[F.col(c) for c in joined.columns if c != key]).alias("sig"))
 
 
 def band_keys(bands: int, rows: int) -> Column:
@@ -94,8 +106,7 @@ def similar_pairs(texts: DataFrame, text: str, threshold: float = 0.6,
     n = bands * rows
     indexed = checkpointed(texts.select(F.col(text).alias("t")).withColumn("tid", F.monotonically_increasing_id()))
     gram_rows = trigram_codes(indexed, "t", "tid")
-    mins = minhash_signatures(gram_rows, "tid", "gram", n)
-    signed = checkpointed(mins.select("tid", F.array(*[F.col(f"_h{j}") for j in range(n)]).alias("sig")))
+    signed = checkpointed(minhash_signatures(gram_rows, "tid", "gram", n))
     slots = [F.get(F.col("sig"), j).alias(f"_h{j}") for j in range(n)]
     banded = signed.select("tid", *slots).select("tid", F.posexplode(band_keys(bands, rows)).alias("band", "key"))
     left, right = banded.alias("l"), banded.alias("r")
