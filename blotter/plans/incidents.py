@@ -149,3 +149,22 @@ def class_share_by_agency(spark: SparkSession, base_dir: str) -> DataFrame:
 CLASS_SHARE_BY_AGENCY_SQL = f"""
 SELECT agency, crime_class, COUNT(*) AS incidents, COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY agency) AS share
 FROM {q.DISTINCT_INCIDENTS} GROUP BY 1, 2"""
+
+
+def incident_victims_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per folded city name and start year: distinct incidents, total victims and mean victims per incident.
+
+    The mean is over incidents with a recorded victim count.
+    """
+    rows = distinct_incidents(incidents(spark, base_dir), "start_date", "city", "victims")
+    keyed = rows.select(city_key().alias("city_key"), start_year().alias("year"), "victims") \
+                .where(F.col("city_key").isNotNull() & F.col("year").isNotNull())
+    return keyed.groupBy("city_key", "year").agg(
+        F.count(F.lit(1)).alias("incidents"), F.sum("victims").alias("victims"),
+        (F.sum("victims") / F.count("victims")).alias("mean_victims"))
+
+
+INCIDENT_VICTIMS_BY_CITY_SQL = f"""
+SELECT city_key, year, COUNT(*) AS incidents, SUM(victims) AS victims, SUM(victims) / COUNT(victims) AS mean_victims
+FROM (SELECT {_CITY_KEY_SQL} AS city_key, {q.year_third_slash_part('start_date')} AS year, victims
+  FROM {q.DISTINCT_INCIDENTS}) WHERE city_key IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2"""

@@ -422,3 +422,18 @@ SELECT area_name, CAST(rank AS INTEGER) AS rank, premise, reports FROM (
   SELECT *, row_number() OVER (PARTITION BY area_name ORDER BY reports DESC, premise) AS rank FROM (
     SELECT area_name, premise, COUNT(*) AS reports FROM {q.CURRENT_OFFENCES}
     WHERE premise IS NOT NULL GROUP BY 1, 2)) WHERE rank <= 10"""
+
+
+def weapon_trend_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per occurrence year and category: current reports, those with a recorded weapon, and that share."""
+    rows = current(reports(spark, base_dir), ["description", "occurred_at", "weapon"]) \
+        .where(F.col("description").isNotNull() & F.col("occurred_at").isNotNull())
+    out = rows.groupBy(F.year("occurred_at").alias("year"), category()).agg(
+        F.count(F.lit(1)).alias("reports"), F.count("weapon").alias("with_weapon"))
+    return out.withColumn("weapon_share", F.col("with_weapon") / F.col("reports"))
+
+
+WEAPON_TREND_BY_YEAR_SQL = f"""
+SELECT CAST(year(occurred_at) AS INTEGER) AS year, {q.classify('description')} AS category, COUNT(*) AS reports,
+  COUNT(weapon) AS with_weapon, COUNT(weapon) / COUNT(*) AS weapon_share
+FROM {q.CURRENT_OFFENCES} WHERE description IS NOT NULL AND occurred_at IS NOT NULL GROUP BY 1, 2"""

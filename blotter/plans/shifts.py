@@ -104,13 +104,16 @@ def clock_shift(hour: Column) -> Column:
     return F.when(hour.between(7, 14), "DAY").when(hour.between(15, 22), "EVENING").otherwise("MIDNIGHT")
 
 
+def report_hour() -> Column:
+    """The two hour digits after a leading yyyy-MM-dd date and 'T' or a space; NULL otherwise."""
+    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([0-9]{2})"
+    return F.when(F.col("report_date").rlike(pattern), F.regexp_extract("report_date", pattern, 1).cast("int"))
+
+
 def shift_label_vs_clock(spark: SparkSession, base_dir: str) -> DataFrame:
     """Folded shift labels against the shift implied by the report clock time."""
     rows = distinct_shifts(shift_incidents(spark, base_dir), "report_date", "shift")
-    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([0-9]{2})"
-    hour = F.when(F.col("report_date").rlike(pattern),
-                  F.regexp_extract("report_date", pattern, 1).cast("int"))
-    keyed = rows.select(period_label().alias("label"), hour.alias("hour")) \
+    keyed = rows.select(period_label().alias("label"), report_hour().alias("hour")) \
                 .where(F.col("label").isNotNull() & F.col("hour").isNotNull())
     counts = count_by(keyed.select("label", clock_shift(F.col("hour")).alias("clock_shift")),
                       ["label", "clock_shift"], "incidents")
@@ -212,3 +215,17 @@ def linked_incident_groups(spark: SparkSession, base_dir: str, gap_minutes: int
                           F.min("min_ccn").over(sw).alias("group_id"),
                           F.sum("n").over(sw).alias("group_size")).where(F.col("group_size") >= 2)
     return timed.join(sized, ["block", "bucket"]).select(KEY, "group_id", "group_size")
+
+
+def shift_offense_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct incidents per offense and report hour, to compare offense timing across shifts."""
+    rows = distinct_shifts(shift_incidents(spark, base_dir), "offense", "report_date")
+    keyed = rows.select("offense", report_hour().alias("hour")).where(F.col("hour").isNotNull())
+    return count_by(keyed, ["offense", "hour"], "incidents")
+
+
+SHIFT_OFFENSE_HOURS_SQL = f"""
+SELECT offense, hour, COUNT(*) AS incidents FROM (
+  SELECT offense, CASE WHEN regexp_matches(report_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}')
+    THEN CAST(substr(report_date, 12, 2) AS INTEGER) END AS hour FROM {q.DISTINCT_SHIFTS})
+WHERE hour IS NOT NULL GROUP BY 1, 2"""

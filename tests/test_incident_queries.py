@@ -21,6 +21,8 @@ CASES = [
     ("repeat_blocks", s.repeat_blocks, s.REPEAT_BLOCKS_SQL, True),
     ("ward_year_counts", s.ward_year_counts, s.WARD_YEAR_COUNTS_SQL, False),
     ("incident_duration_by_offense", s.incident_duration_by_offense, s.INCIDENT_DURATION_BY_OFFENSE_SQL, False),
+    ("incident_victims_by_city", i.incident_victims_by_city, i.INCIDENT_VICTIMS_BY_CITY_SQL, False),
+    ("shift_offense_hours", s.shift_offense_hours, s.SHIFT_OFFENSE_HOURS_SQL, False),
 ]
 
 

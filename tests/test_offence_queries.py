@@ -28,6 +28,7 @@ CASES = [
     ("district_category_counts", o.district_category_counts, o.DISTRICT_CATEGORY_COUNTS_SQL, False),
     ("victim_sex_by_category", o.victim_sex_by_category, o.VICTIM_SEX_BY_CATEGORY_SQL, False),
     ("premise_repeat_offences", o.premise_repeat_offences, o.PREMISE_REPEAT_OFFENCES_SQL, False),
+    ("weapon_trend_by_year", o.weapon_trend_by_year, o.WEAPON_TREND_BY_YEAR_SQL, False),
 ]
 
 
