@@ -5,7 +5,8 @@ line's number within its file is not known to the task that reads it. The
 scan counts the lines of every split (a tiny aggregate: one row per split),
 turns the counts into per-split starting offsets with a window over each
 file's splits, and adds a line's position within its split. No task ever
-holds a whole file, and files of any size keep their exact line numbers.
+holds a whole file, the lines are not shuffled, and files of any size keep
+their exact line numbers.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.fields import strip_one_cr
+from blotter.session import checkpointed
 
 
 def scan_lines(spark: SparkSession, path: str, path_glob: str | None = None) -> DataFrame:
@@ -36,20 +38,33 @@ def scan_lines(spark: SparkSession, path: str, path_glob: str | None = None) ->
     return number_lines(raw)
 
 
+# Largest per-split offset table broadcast to every task (about 150 bytes a row,
+# so roughly 75 MB); one row per file split, i.e. data size / split size.
+MAX_BROADCAST_SPLITS = 500_000
+
+
 def number_lines(raw: DataFrame) -> DataFrame:
     """Number text rows within their files.
 
     ``raw`` holds _file_path, file_name, _split (byte offset where the row's
     split starts), _seq (increasing within a task) and _raw. Rows of one
     split are read by one task in file order, so (split, seq) is file order.
+
+    A first pass counts the lines of every split (one small row per split);
+    the starting offsets are stored once in the shared folder. The second
+    pass adds each line's offset through a broadcast of that table when it
+    has at most ``MAX_BROADCAST_SPLITS`` rows, so the lines themselves are
+    never shuffled; larger tables fall back to a shuffle join.
     """
     splits = (raw.groupBy("_file_path", "_split")
                  .agg(F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_lines")))
     before = Window.partitionBy("_file_path").orderBy("_split") \
                    .rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
-    return (raw.join(splits.select("_file_path", "_split", "_first_seq", "_offset"),
-                     ["_file_path", "_split"])
+    offsets = checkpointed(splits.select(
+        "_file_path", "_split", "_first_seq",
+        F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset")), "split-offsets")
+    lookup = F.broadcast(offsets) if offsets.count() <= MAX_BROADCAST_SPLITS else offsets
+    return (raw.join(lookup, ["_file_path", "_split"])
                .select("file_name",
                        (F.col("_offset") + F.col("_seq") - F.col("_first_seq") + 1).alias("line_no"),
                        strip_one_cr("_raw").alias("line")))
