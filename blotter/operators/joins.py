@@ -1,0 +1,22 @@
+"""Joining large row sets to small lookup tables without shuffling the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blotter.session import checkpointed
+
+# Default bound on rows of a lookup table broadcast to every task.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def lookup_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, name: str = "lookup") -> DataFrame:
+    """A lookup table, stored once in the shared folder and sized before use.
+
+    It is marked for broadcast when it has at most ``max_rows`` rows (a
+    proven bound, counted from the stored files); a larger table is joined
+    with a shuffle instead, where adaptive execution can split skewed keys.
+    """
+    stored = checkpointed(df, name)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

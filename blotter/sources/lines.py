@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.fields import strip_one_cr
-from blotter.session import checkpointed
+from blotter.operators.joins import lookup_side
 
 
 def scan_lines(spark: SparkSession, path: str, path_glob: str | None = None) -> DataFrame:
@@ -38,11 +38,6 @@ def scan_lines(spark: SparkSession, path: str, path_glob: str | None = None) ->
     return number_lines(raw)
 
 
-# Largest per-split offset table broadcast to every task (about 150 bytes a row,
-# so roughly 75 MB); one row per file split, i.e. data size / split size.
-MAX_BROADCAST_SPLITS = 500_000
-
-
 def number_lines(raw: DataFrame) -> DataFrame:
     """Number text rows within their files.
 
@@ -52,18 +47,17 @@ def number_lines(raw: DataFrame) -> DataFrame:
 
     A first pass counts the lines of every split (one small row per split);
     the starting offsets are stored once in the shared folder. The second
-    pass adds each line's offset through a broadcast of that table when it
-    has at most ``MAX_BROADCAST_SPLITS`` rows, so the lines themselves are
-    never shuffled; larger tables fall back to a shuffle join.
+    pass adds each line's offset through a broadcast of that table (one row
+    per split, sized before use), so the lines themselves are never
+    shuffled; an oversized table falls back to a shuffle join.
     """
     splits = (raw.groupBy("_file_path", "_split")
                  .agg(F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_lines")))
     before = Window.partitionBy("_file_path").orderBy("_split") \
                    .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = checkpointed(splits.select(
+    lookup = lookup_side(splits.select(
         "_file_path", "_split", "_first_seq",
-        F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset")), "split-offsets")
-    lookup = F.broadcast(offsets) if offsets.count() <= MAX_BROADCAST_SPLITS else offsets
+        F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset")), name="split-offsets")
     return (raw.join(lookup, ["_file_path", "_split"])
                .select("file_name",
                        (F.col("_offset") + F.col("_seq") - F.col("_first_seq") + 1).alias("line_no"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.operators.joins import lookup_side
 from blotter.plans.feeds import line_reason
 from blotter.sources.lines import number_lines
 from blotter.sources.store import BatchLog
@@ -38,7 +39,7 @@ def ingest_feed_files(spark: SparkSession, landing: str, out_dir: str, files_per
             F.col("_metadata.file_path").alias("_file_path"), F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_seq"),
             F.col("value").alias("_raw"))
-        fresh = raw.join(files.read(), "file_name", "left_anti")
+        fresh = raw.join(lookup_side(files.read(), name="ingested-files"), "file_name", "left_anti")
         lines = number_lines(fresh).withColumn("feed", F.substring_index("file_name", "_", 1))
         checked = lines.withColumn("reason", line_reason(F.col("line"), F.col("feed"), strip_cr=False))
         checked = checked.persist()
