@@ -141,12 +141,17 @@ def validated_lines(lines: DataFrame) -> DataFrame:
 
 
 def validate_feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each line's first failing check or 'ok'; clean and quarantined lines are stored apart."""
+    """Each line's first failing check or 'ok'; clean and quarantined lines are stored apart.
+
+    Lines are validated once and written once, partitioned into
+    ``outcome=clean`` (reason 'ok') and ``outcome=quarantine`` (with the
+    reason); the result is read back from the stored table.
+    """
     checked = validated_lines(feed_lines(spark, base_dir))
-    out = job_dir(spark, "validate_feed_lines", base_dir)
-    checked.where(F.col("reason") == "ok").drop("reason").write.mode("overwrite").parquet(out + "/clean")
-    checked.where(F.col("reason") != "ok").write.mode("overwrite").parquet(out + "/quarantine")
-    return checked.select("line_id", "feed", "reason")
+    outcome = F.when(F.col("reason") == "ok", "clean").otherwise("quarantine").alias("outcome")
+    path = job_dir(spark, "validate_feed_lines", base_dir)
+    checked.select("*", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return spark.read.parquet(path).select("line_id", "feed", "reason")
 
 
 def _reason_sql() -> str:
