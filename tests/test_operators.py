@@ -97,3 +97,14 @@ def test_headed_csv_round_trip_keeps_odd_values(spark, scratch):
                      "Vandalism – misdemeanor,5"]
     back = spark_rows(read_headed_csv(spark, folder, numeric=["Occurrence"]))
     assert sorted(back) == sorted(rows)
+
+
+def test_status_transitions_across_and_within_days(spark, scratch):
+    # Made-up versions: two on one day, one two days later delivered twice, and a single-version report.
+    rows = [(1, dt.datetime(2020, 1, 1, 8), "IC"), (1, dt.datetime(2020, 1, 1, 9), "AO"),
+            (1, dt.datetime(2020, 1, 3, 10), "AA"), (1, dt.datetime(2020, 1, 3, 10), "AA"),
+            (1, dt.datetime(2020, 1, 3, 23, 59), "AA"), (2, dt.datetime(2020, 1, 2), "IC")]
+    spark.createDataFrame(rows, "report_id long, updated_at timestamp_ntz, status string") \
+        .write.parquet(f"{scratch}/offence_reports.parquet")
+    got = sorted(spark_rows(offences.status_transitions(spark, scratch)))
+    assert got == [("AA", "AA", 1), ("AO", "AA", 1), ("IC", "AO", 1)]
