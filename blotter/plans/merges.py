@@ -2,9 +2,11 @@
 
 Deliveries are cut into batches by the calendar date of ``updated_at`` and
 applied in date order as upserts (a later version replaces the stored row;
-older or equal versions change nothing). The table is a versioned store with
-a ledger of applied batch dates, so a stopped job resumes after the last
-recorded merge and reapplying a batch is harmless.
+older or equal versions change nothing). The table is a keyed store that
+merges on read: each merge writes only its batch, reads keep the newest
+version per report, and periodic compaction folds the batches into a new
+base. Its ledger records the applied batch dates, so a stopped job resumes
+after the last recorded merge and reapplying a batch is harmless.
 
 Because "latest version wins" is associative and commutative, consecutive
 pending dates can be merged in one pass: a catch-up run applies every pending
@@ -19,10 +21,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.upserts import upsert_latest
+from blotter.operators.versions import newest_first
 from blotter.plans.offences import KEY, UPDATED, reports
 from blotter.session import job_dir
-from blotter.sources.store import VersionedTable
+from blotter.sources.store import KeyedTable
 
 
 def batch_dates(df: DataFrame) -> list[dt.date]:
@@ -30,13 +32,18 @@ def batch_dates(df: DataFrame) -> list[dt.date]:
     return [r[0] for r in df.select(F.to_date(UPDATED).alias("d")).distinct().orderBy("d").collect()]
 
 
+def current_table(spark: SparkSession, path: str, schema) -> KeyedTable:
+    """The stored current-report table: newest ``updated_at`` per report wins."""
+    return KeyedTable(spark, path, schema, [KEY], order=lambda: [newest_first(UPDATED)])
+
+
 def apply_daily_batches(spark: SparkSession, deliveries: DataFrame, out_dir: str,
                         dates_per_merge: int | None = None, max_merges: int | None = None) -> DataFrame:
     """Apply every not-yet-applied delivery date to the stored table; return the current table.
 
     ``max_merges`` stops after that many merges, as a stop would.
     """
-    table = VersionedTable(spark, out_dir, deliveries.schema)
+    table = current_table(spark, out_dir, deliveries.schema)
     applied = table.applied_tags()
     pending = [d for d in batch_dates(deliveries) if d.isoformat() not in applied]
     step = dates_per_merge or max(1, len(pending))
@@ -47,8 +54,7 @@ def apply_daily_batches(spark: SparkSession, deliveries: DataFrame, out_dir: str
         chunk = pending[start:start + step]
         day = F.to_date(UPDATED)
         batch = deliveries.where(day.between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        merged = upsert_latest(table.read(), batch, KEY, UPDATED)
-        table.commit(merged, [d.isoformat() for d in chunk], partition_key=KEY)
+        table.commit(batch, [d.isoformat() for d in chunk])
         merges += 1
     return table.read()
 

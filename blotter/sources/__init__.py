@@ -8,7 +8,7 @@ from blotter.sources.sinks import (
     write_headed_csv,
     write_lines,
 )
-from blotter.sources.store import VersionedTable
+from blotter.sources.store import BatchLog, KeyedTable, VersionedTable
 
 __all__ = ["number_lines", "scan_lines", "format_line", "read_headed_csv", "read_result_lines",
-           "write_headed_csv", "write_lines", "VersionedTable"]
+           "write_headed_csv", "write_lines", "BatchLog", "KeyedTable", "VersionedTable"]

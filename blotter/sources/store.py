@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from blotter.operators.versions import first_per_key
 from blotter.sources import fs
 
 _LEDGER = "_ledger"
@@ -96,3 +97,82 @@ class BatchLog:
         with_batch = StructType(self.schema.fields + [StructField("batch", IntegerType())])
         df = self.spark.read.schema(with_batch).parquet(self.path)
         return df.where(F.col("batch").isin(done)).drop("batch")
+
+
+class KeyedTable:
+    """A keyed table updated by small batches: merge on read, compact now and then.
+
+    Each commit writes only its batch, reduced to one row per key, as a
+    delta; a commit costs the batch, not the table. Reading resolves every
+    key across the last base and the deltas after it in one aggregation:
+    the row ranked first by ``order`` (ascending sort values, e.g. the newest
+    version first) wins, and among equal ranks the latest commit wins. Every
+    ``compact_every`` deltas the resolved table is written as a new base.
+    The ledger records each commit's kind and tags, so a replayed batch is
+    recognised and a stop between writing and recording is harmless.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                 order=None, compact_every: int = 16):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+        self.order = order or (lambda: [])
+        self.compact_every = compact_every
+
+    def _entries(self) -> list[tuple[int, str, list[str]]]:
+        out = []
+        for name in fs.list_names(self.spark, f"{self.path}/{_LEDGER}"):
+            if name.isdigit():
+                lines = (fs.read_text(self.spark, f"{self.path}/{_LEDGER}/{name}") or "").splitlines()
+                out.append((int(name), lines[0] if lines else "delta", [t for t in lines[1:] if t]))
+        return sorted(out)
+
+    def applied_tags(self) -> set[str]:
+        return {tag for _, _, tags in self._entries() for tag in tags}
+
+    def _folder(self, commit: int) -> str:
+        return f"{self.path}/c{commit:012d}"
+
+    def _resolve(self, frames: list[DataFrame]) -> DataFrame:
+        union = frames[0]
+        for frame in frames[1:]:
+            union = union.unionByName(frame)
+        best = first_per_key(union, self.keys, [*self.order(), -F.col("_commit")])
+        return best.drop("_commit").select(*self.schema.fieldNames())
+
+    def read(self) -> DataFrame:
+        entries = self._entries()
+        bases = [c for c, kind, _ in entries if kind == "base"]
+        start = bases[-1] if bases else 0
+        live = [c for c, _, _ in entries if c >= start]
+        if not live:
+            return self.spark.createDataFrame([], self.schema)
+        frames = [self.spark.read.schema(self.schema).parquet(self._folder(c)).withColumn("_commit", F.lit(c))
+                  for c in live]
+        if len(frames) == 1 and bases and live[0] == start:
+            return frames[0].drop("_commit")
+        return self._resolve(frames)
+
+    def commit(self, batch: DataFrame, tags: list[str]) -> int:
+        """Record ``batch`` as the next delta (one row per key); compact when due."""
+        entries = self._entries()
+        commit = entries[-1][0] + 1 if entries else 1
+        reduced = self._resolve([batch.select(*self.schema.fieldNames()).withColumn("_commit", F.lit(commit))])
+        reduced.write.mode("overwrite").parquet(self._folder(commit))
+        fs.touch(self.spark, f"{self.path}/{_LEDGER}/{commit:012d}", "\n".join(["delta", *tags]) + "\n")
+        bases = [c for c, kind, _ in entries if kind == "base"]
+        deltas_since = len([c for c, _, _ in entries if c > (bases[-1] if bases else 0)]) + 1
+        if deltas_since >= self.compact_every:
+            self.compact()
+        return commit
+
+    def compact(self) -> int:
+        """Write the resolved table as a new base; later reads start from it."""
+        entries = self._entries()
+        commit = entries[-1][0] + 1 if entries else 1
+        resolved = self.read()
+        resolved.repartition(*self.keys).write.mode("overwrite").parquet(self._folder(commit))
+        fs.touch(self.spark, f"{self.path}/{_LEDGER}/{commit:012d}", "base\n")
+        return commit

@@ -6,10 +6,11 @@ writes to a sink that makes each micro-batch take effect exactly once:
 
 * append-only outputs use the Parquet file sink, whose commit log skips a
   batch that was already written;
-* tables that change (running counts, current reports, top-k) are
-  versioned stores updated in ``foreachBatch``; a batch id already in the
-  ledger is skipped, so a batch replayed after a failure is not applied
-  twice.
+* tables that change are updated in ``foreachBatch``: running counts and
+  current reports are keyed tables that record only each batch's rows
+  (merged on read, compacted periodically), the small top-k table is
+  replaced whole; a batch id already in the ledger is skipped, so a batch
+  replayed after a failure is not applied twice.
 
 ``run_until_done`` processes everything available and stops, which is how a
 scheduled job (or a restart after a stop) catches up; the same queries run
@@ -28,8 +29,8 @@ from pyspark.sql.types import StructType
 from blotter.functions.classify import classify
 from blotter.functions.timecols import MICROS_PER_DAY, epoch_micros
 from blotter.operators.ranking import top_k
-from blotter.operators.upserts import replace_by_key, upsert_latest
-from blotter.sources.store import VersionedTable
+from blotter.operators.versions import newest_first
+from blotter.sources.store import KeyedTable, VersionedTable
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet",
@@ -47,6 +48,16 @@ def run_until_done(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def keyed_sink(table: KeyedTable) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that records each micro-batch in a keyed table once."""
+    def record(batch: DataFrame, batch_id: int) -> None:
+        tag = f"batch-{batch_id}"
+        if tag in table.applied_tags():
+            return
+        table.commit(batch, [tag])
+    return record
+
+
 def versioned_sink(table: VersionedTable, apply: Callable[[DataFrame, DataFrame], DataFrame],
                    key: str | None = None) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function that merges each micro-batch into a versioned table once."""
@@ -66,8 +77,9 @@ def stream_category_counts(spark: SparkSession, source: str, out_dir: str, schem
     rows = read_stream(spark, source, schema, file_glob, files_per_batch) \
         .where(F.col("description").isNotNull())
     counts = rows.groupBy(classify("description").alias("category")).agg(F.count(F.lit(1)).alias("occurrences"))
-    table = VersionedTable(spark, f"{out_dir}/counts", StructType.fromDDL("category string, occurrences bigint"))
-    sink = versioned_sink(table, lambda stored, batch: replace_by_key(stored, batch, ["category"]))
+    table = KeyedTable(spark, f"{out_dir}/counts", StructType.fromDDL("category string, occurrences bigint"),
+                       ["category"])
+    sink = keyed_sink(table)
     run_until_done(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out_dir}/checkpoint")
     return table.read()
 
@@ -76,9 +88,9 @@ def stream_current_reports(spark: SparkSession, source: str, out_dir: str, schem
                            file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """The current report table, upserted from every micro-batch; later versions win."""
     rows = read_stream(spark, source, schema, file_glob, files_per_batch)
-    table = VersionedTable(spark, f"{out_dir}/current", schema)
-    sink = versioned_sink(table, lambda stored, batch: upsert_latest(stored, batch, "report_id", "updated_at"),
-                          key="report_id")
+    table = KeyedTable(spark, f"{out_dir}/current", schema, ["report_id"],
+                       order=lambda: [newest_first("updated_at")])
+    sink = keyed_sink(table)
     run_until_done(rows.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
     return table.read()
 
@@ -146,9 +158,9 @@ def stream_hourly_agency_volume(spark: SparkSession, source: str, out_dir: str,
     rows = read_stream(spark, source, schema, file_glob, files_per_batch)
     counts = rows.groupBy(F.date_trunc("hour", "ingested_at").alias("window_start"), "agency") \
                  .agg(F.count(F.lit(1)).alias("deliveries"))
-    table = VersionedTable(spark, f"{out_dir}/windows", StructType.fromDDL(
-        "window_start timestamp_ntz, agency string, deliveries bigint"))
-    sink = versioned_sink(table, lambda stored, batch: replace_by_key(stored, batch, ["window_start", "agency"]))
+    table = KeyedTable(spark, f"{out_dir}/windows", StructType.fromDDL(
+        "window_start timestamp_ntz, agency string, deliveries bigint"), ["window_start", "agency"])
+    sink = keyed_sink(table)
     run_until_done(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out_dir}/checkpoint")
     return table.read()
 
