@@ -27,3 +27,29 @@ def test_matches_reference_sql(spark, request, folder, name, job, sql, ordered):
     want = duck_rows(base, sql)
     assert want, "reference result is empty"
     assert_same(got, want, ordered)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_forecast_matches_least_squares(spark, request, folder):
+    import numpy as np
+
+    base = request.getfixturevalue(folder)
+    series = {}
+    for area, year, rate in duck_rows(base, f"SELECT area, year, crime_rate FROM {r.LATEST_SQL} "
+                                            "WHERE crime_rate IS NOT NULL"):
+        series.setdefault(area, []).append((year, rate))
+    got = {row[0]: row for row in spark_rows(r.rate_forecast_next_year(spark, base))}
+    assert got.keys() == series.keys()
+    for area, points in series.items():
+        points.sort()
+        years = np.array([p[0] for p in points], dtype=float)
+        rates = np.array([p[1] for p in points])
+        _, used, last_year, last_rate, next_year, _, forecast = got[area]
+        assert used == len(points) and last_year == points[-1][0] and last_rate == points[-1][1]
+        assert next_year == points[-1][0] + 1
+        if len(points) == 1 or np.ptp(years) == 0:
+            want = rates[-1] if len(points) == 1 else rates.mean()
+        else:
+            slope, intercept = np.polyfit(years, rates, 1)
+            want = intercept + slope * next_year
+        assert abs(forecast - want) <= 1e-6 * max(1.0, abs(want)), (area, forecast, want)
