@@ -56,9 +56,13 @@ GROUP BY 1 ORDER BY occurrences DESC, city LIMIT 5"""
 
 
 def dedupe_incident_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The feed without re-deliveries, stored as a table keyed by incident_id."""
+    """The feed without re-deliveries, stored as a table with one row per incident_id.
+
+    One shuffle: the distinct over whole rows (copies share their key); files
+    are sorted by incident_id so key lookups skip row groups.
+    """
     path = job_dir(spark, "dedupe_incident_reports", base_dir)
-    incidents(spark, base_dir).distinct().repartition(KEY).sortWithinPartitions(KEY) \
+    incidents(spark, base_dir).distinct().sortWithinPartitions(KEY) \
         .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -73,9 +73,13 @@ GROUP BY 1 ORDER BY occurrences DESC, period LIMIT 5"""
 
 
 def dedupe_shift_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The feed without re-deliveries, stored as a table keyed by ccn."""
+    """The feed without re-deliveries, stored as a table with one row per ccn.
+
+    One shuffle: the distinct over whole rows (copies share their key); files
+    are sorted by ccn so key lookups skip row groups.
+    """
     path = job_dir(spark, "dedupe_shift_incidents", base_dir)
-    shift_incidents(spark, base_dir).distinct().repartition(KEY).sortWithinPartitions(KEY) \
+    shift_incidents(spark, base_dir).distinct().sortWithinPartitions(KEY) \
         .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
