@@ -7,8 +7,6 @@ holding a large part of the rows costs one small state per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +49,3 @@ def frequent_items(df: DataFrame, key: str, min_share: float, k: int,
     total = df.agg(F.count(F.lit(1))).scalar()
     kept = counts.where(F.col(name) >= total * min_share)
     return kept.orderBy(F.col(name).desc(), F.col(key).asc()).limit(k)
-
-
-def group_keys(keys: str | Sequence[str]) -> list[str]:
-    return [keys] if isinstance(keys, str) else list(keys)

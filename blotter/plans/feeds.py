@@ -30,7 +30,7 @@ from blotter.functions.parse import (
 )
 from blotter.functions.text import trim_control
 from blotter.operators.aggregates import count_by, mean_by, with_share_within
-from blotter.operators.filters import filter_year_optional
+from blotter.operators.filters import filter_min_fields, filter_year_optional
 from blotter.operators.joins import lookup_side
 from blotter.operators.ranking import sort_by_key, top_k
 from blotter.plans import sqltext as q
@@ -255,7 +255,7 @@ def top_offence_categories_quoted(spark: SparkSession, base_dir: str, years: tup
 
 def _split(lines: DataFrame, spec: Feed) -> DataFrame:
     """Raw lines split at every comma, short lines dropped."""
-    return lines.select(split_plain("line").alias("t")).where(F.size("t") >= spec.min_fields)
+    return filter_min_fields(lines.select(split_plain("line").alias("t")), "t", spec.min_fields)
 
 
 def rate_means_from_lines(lines: DataFrame, years: tuple[int, int] = (2017, 2021)) -> DataFrame:

@@ -21,7 +21,6 @@ from blotter.session import job_dir
 from blotter.tables import SHIFT_INCIDENTS, read_table
 
 KEY = "ccn"
-HOUR_MICROS = 3_600_000_000
 
 
 def shift_incidents(spark: SparkSession, base_dir: str) -> DataFrame:

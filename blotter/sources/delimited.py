@@ -38,7 +38,9 @@ def scan_delimited(spark: SparkSession, path: str, fields: Mapping[str, int], se
     With ``quoted`` the enclosing quotes are removed and empty fields are
     NULL; without it fields are verbatim and empty fields are ''.
     """
-    split = split_lines(scan_lines(spark, path), "line", sep, quoted)
-    pick = (lambda i: csv_field(F.col("tokens"), i)) if quoted else (lambda i: field(F.col("tokens"), i))
-    return split.select("file_name", "line_no", F.size("tokens").alias("field_count"),
-                        *[pick(i).alias(name) for name, i in fields.items()])
+    split = split_lines(scan_lines(spark, path), "line", sep, quoted) \
+        .withColumn("field_count", F.size("tokens"))
+    keep = ("file_name", "line_no", "field_count")
+    if quoted:
+        return split.select(*keep, *[csv_field(F.col("tokens"), i).alias(name) for name, i in fields.items()])
+    return select_fields(split, "tokens", fields, keep)
