@@ -108,3 +108,26 @@ def test_status_transitions_across_and_within_days(spark, scratch):
         .write.parquet(f"{scratch}/offence_reports.parquet")
     got = sorted(spark_rows(offences.status_transitions(spark, scratch)))
     assert got == [("AA", "AA", 1), ("AO", "AA", 1), ("IC", "AO", 1)]
+
+
+def test_result_lines_round_trip_exactly(spark, sf001):
+    from blotter.plans import reports
+
+    means = spark_rows(rates.yearly_mean_rate(spark, sf001))
+    lines = spark_rows(reports.write_result_lines(spark, sf001))
+    assert [year for year, _ in lines] == [year for year, _ in means]
+    for (year, line), (_, mean) in zip(lines, means):
+        text_year, text_mean = line.split(",")
+        assert int(text_year) == year and float(text_mean) == mean and " " not in line and '"' not in line
+
+
+def test_result_lines_refuse_an_existing_folder(spark, scratch):
+    from pyspark.errors import AnalysisException
+
+    from blotter.sources.sinks import format_line, write_lines
+
+    df = spark.createDataFrame([(2017, 1.5), (2018, None)], "year int, mean_rate double")
+    write_lines(df, format_line("year", "mean_rate"), f"{scratch}/out", ["year"])
+    assert [r[0] for r in spark.read.text(f"{scratch}/out").collect()] == ["2017,1.5", "2018,"]
+    with pytest.raises(AnalysisException):
+        write_lines(df, format_line("year", "mean_rate"), f"{scratch}/out", ["year"])
