@@ -131,3 +131,27 @@ def test_result_lines_refuse_an_existing_folder(spark, scratch):
     assert [r[0] for r in spark.read.text(f"{scratch}/out").collect()] == ["2017,1.5", "2018,"]
     with pytest.raises(AnalysisException):
         write_lines(df, format_line("year", "mean_rate"), f"{scratch}/out", ["year"])
+
+
+def test_reports_resume_after_a_stop(spark, sf001, scratch):
+    import os
+
+    from blotter.plans import reports
+
+    whole = sorted(spark_rows(reports.run_reports(spark, sf001, f"{scratch}/whole")))
+    out = f"{scratch}/resumed"
+    first = spark_rows(reports.run_reports(spark, sf001, out, stop_after=2))
+    assert {r[0] for r in first} == {"rates", "offences"}
+    # A partial output of the next report, without its success marker, must be redone.
+    os.makedirs(f"{out}/cities")
+    with open(f"{out}/cities/part-00000-partial.csv", "w") as fh:
+        fh.write("City,Occurrence\nHALF,1\n")
+    stamp = os.path.getmtime(f"{out}/rates/_SUCCESS")
+    resumed = sorted(spark_rows(reports.run_reports(spark, sf001, out)))
+    assert resumed == whole
+    assert os.path.getmtime(f"{out}/rates/_SUCCESS") == stamp
+    for name in ("rates", "offences", "cities", "periods"):
+        parts = [f for f in os.listdir(f"{out}/{name}") if f.startswith("part-")]
+        assert len(parts) == 1
+        with open(f"{out}/{name}/{parts[0]}") as fh:
+            assert sum(1 for line in fh if line.startswith(("Year,", "CrimeType,", "City,", "Time,"))) == 1
