@@ -94,3 +94,15 @@ def test_sample_keeps_about_one_percent(spark, sf001):
     n = duck_rows(sf001, f"SELECT COUNT(*) FROM {CURRENT_OFFENCES} WHERE description IS NOT NULL")[0][0]
     assert abs(m - 0.01 * n) <= 5 * math.sqrt(0.01 * 0.99 * n)
 
+
+
+def test_approx_distinct_counts_empty_text_and_small_sets_exactly(spark):
+    from pyspark.sql import functions as F
+
+    from blotter.operators.sketches import approx_distinct
+
+    # Made-up groups: one with an empty text and a NULL, one with 99 values, one with only NULL.
+    rows = [("a", ""), ("a", "x"), ("a", None), ("a", "x")] + [("b", f"v{i}") for i in range(99)] + [("c", None)]
+    df = spark.createDataFrame(rows, "g string, v string")
+    got = {r[0]: r[1] for r in df.groupBy("g").agg(approx_distinct(F.col("v")).alias("n")).collect()}
+    assert got == {"a": 2, "b": 99, "c": 0}
