@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import lookup_side
+
 # log2 of the HyperLogLog register count: 16,384 registers, about 0.8% relative
 # standard error; small sets are kept as exact coupon lists.
 HLL_LG_K = 14
@@ -39,13 +41,32 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int | None = None) ->
 
 def frequent_items(df: DataFrame, key: str, min_share: float, k: int,
                    name: str = "estimated_rows") -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows, at most the k largest.
+    """Keys holding at least ``min_share`` of the rows, at most the k largest, with exact counts.
 
-    Counts are combined map-side and every task keeps a fixed-size hash map
-    that spills to disk, so memory stays bounded; the counts are exact,
-    which is within any stated count error.
+    A key with at least ``min_share`` of all rows holds at least that share of
+    the rows of some partition. So each task proposes the keys frequent in
+    its own partition (at most 1 / min_share of them), the proposals form a
+    small, size-checked lookup, and only rows of proposed keys are counted
+    and shuffled. Memory per task is bounded by its partition; nothing else
+    leaves the tasks.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    keyed = df.select(F.col(key).alias("_item"))
+    share = float(min_share)
+
+    def local_frequent(batches):
+        import pandas as pd
+
+        parts = [batch["_item"] for batch in batches]
+        if not parts:
+            return
+        items = pd.concat(parts, ignore_index=True)
+        counts = items.value_counts(dropna=False)
+        frequent = counts[counts >= share * len(items)]
+        yield pd.DataFrame({"_item": frequent.index.astype(object)})
+
+    proposals = keyed.mapInPandas(local_frequent, "_item string").distinct()
+    candidates = lookup_side(proposals, name="frequent-candidates")
+    counts = keyed.join(candidates, "_item", "left_semi").groupBy("_item").agg(F.count(F.lit(1)).alias(name))
     total = df.agg(F.count(F.lit(1))).scalar()
-    kept = counts.where(F.col(name) >= total * min_share)
+    kept = counts.where(F.col(name) >= total * min_share).withColumnRenamed("_item", key)
     return kept.orderBy(F.col(name).desc(), F.col(key).asc()).limit(k)

@@ -106,3 +106,20 @@ def test_approx_distinct_counts_empty_text_and_small_sets_exactly(spark):
     df = spark.createDataFrame(rows, "g string, v string")
     got = {r[0]: r[1] for r in df.groupBy("g").agg(approx_distinct(F.col("v")).alias("n")).collect()}
     assert got == {"a": 2, "b": 99, "c": 0}
+
+
+def test_frequent_items_finds_keys_spread_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from blotter.operators.sketches import frequent_items
+
+    # 8 contiguous partitions of 1,000 ids. "spread" is 2% of every partition (2% overall); "local" is 6% of
+    # the first partition only (0.75% overall, so it is proposed there but must not be returned); the rest
+    # are unique.
+    df = spark.range(0, 8000, 1, 8).withColumn(
+        "item", F.when(F.col("id") % 50 == 0, F.lit("spread"))
+                 .when(F.col("id") < 60, F.lit("local"))
+                 .otherwise(F.concat(F.lit("u"), F.col("id").cast("string"))))
+    assert df.rdd.getNumPartitions() == 8
+    got = dict((r[0], r[1]) for r in frequent_items(df, "item", 0.01, 20).collect())
+    assert got == {"spread": 160}
