@@ -15,6 +15,7 @@ from blotter.functions.text import normalize_description
 from blotter.operators.models import holdout_split, kmeans_clusters, predict_labels, text_classifier
 from blotter.operators.similarity import similar_pairs
 from blotter.plans.offences import current, reports
+from blotter.session import checkpointed
 
 
 def near_duplicate_descriptions(spark: SparkSession, base_dir: str, threshold: float = 0.6) -> DataFrame:
@@ -37,11 +38,14 @@ def offence_code_classifier(spark: SparkSession, base_dir: str, test_share_pct:
 
     Trains on current reports with a known code whose report_id hashes into
     the training share; returns every held-out report with its true and
-    predicted code.
+    predicted code. The labelled rows are written once to the shared folder,
+    so the passes of the fit do not repeat the latest-version selection.
     """
-    rows = current(reports(spark, base_dir), ["description", "offence_code"]) \
+    labelled = current(reports(spark, base_dir), ["description", "offence_code"]) \
         .where(F.col("description").isNotNull() & F.col("offence_code").isNotNull()) \
         .withColumn("code_text", F.col("offence_code").cast("string"))
+    # Stored once: label indexing, fitting and scoring each read it.
+    rows = checkpointed(labelled, "classifier-rows")
     train, test = holdout_split(rows, "report_id", test_share_pct)
     model = text_classifier("description", "code_text").fit(train)
     scored = predict_labels(model, test)
