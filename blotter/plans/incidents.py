@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.parse import year_third_slash_part
 from blotter.functions.text import folded_key, trim_control
+from blotter.functions.timecols import micros_between
 from blotter.operators.aggregates import count_by, with_share_within
 from blotter.operators.ranking import top_k, top_k_per_group
 from blotter.plans import sqltext as q
@@ -172,3 +173,41 @@ INCIDENT_VICTIMS_BY_CITY_SQL = f"""
 SELECT city_key, year, COUNT(*) AS incidents, SUM(victims) AS victims, SUM(victims) / COUNT(victims) AS mean_victims
 FROM (SELECT {_CITY_KEY_SQL} AS city_key, {q.year_third_slash_part('start_date')} AS year, victims
   FROM {q.DISTINCT_INCIDENTS}) WHERE city_key IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2"""
+
+
+# Full start-date layouts read as clock times; two-digit years are ambiguous and not read.
+START_LAYOUTS = ("MM/dd/yyyy hh:mm:ss a", "MM/dd/yyyy HH:mm", "MM/dd/yyyy")
+
+
+def start_time():
+    """start_date as a zone-free timestamp, from the first layout that reads it fully."""
+    text = F.col("start_date")
+    full = F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}( |$)"), text)
+    return F.coalesce(*[F.try_to_timestamp(full, F.lit(layout)).cast("timestamp_ntz") for layout in START_LAYOUTS])
+
+
+def agency_response_lag(spark: SparkSession, base_dir: str, late_hours: int = 24 * 30) -> DataFrame:
+    """Per agency: distinct incidents with a readable start, mean and longest delivery delay in hours, share late.
+
+    The delay is ingested_at minus the start time on the wall clock.
+    """
+    rows = distinct_incidents(incidents(spark, base_dir), "agency", "start_date", "ingested_at") \
+        .select("agency", start_time().alias("start_at"), "ingested_at").where(F.col("start_at").isNotNull())
+    lag = rows.select("agency", micros_between("start_at", "ingested_at").alias("us"))
+    hour = 3_600_000_000
+    return lag.groupBy("agency").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        (F.sum("us").cast("double") / F.count("us") / hour).alias("mean_delay_hours"),
+        (F.max("us").cast("double") / hour).alias("max_delay_hours"),
+        (F.count(F.when(F.col("us") > late_hours * hour, 1)) / F.count(F.lit(1))).alias("late_share"))
+
+
+AGENCY_RESPONSE_LAG_SQL = f"""
+SELECT agency, COUNT(*) AS incidents, CAST(SUM(us) AS DOUBLE) / COUNT(*) / 3600000000 AS mean_delay_hours,
+  CAST(MAX(us) AS DOUBLE) / 3600000000 AS max_delay_hours,
+  COUNT(*) FILTER (WHERE us > 720 * 3600000000) / COUNT(*) AS late_share
+FROM (SELECT agency, date_diff('microsecond', s, ingested_at) AS us FROM (
+  SELECT agency, ingested_at, CASE WHEN regexp_matches(start_date, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}( |$)') THEN
+    coalesce(try_strptime(start_date, '%m/%d/%Y %I:%M:%S %p'), try_strptime(start_date, '%m/%d/%Y %H:%M'),
+             try_strptime(start_date, '%m/%d/%Y')) END AS s
+  FROM {q.DISTINCT_INCIDENTS}) WHERE s IS NOT NULL) GROUP BY 1"""

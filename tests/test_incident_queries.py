@@ -22,6 +22,7 @@ CASES = [
     ("ward_year_counts", s.ward_year_counts, s.WARD_YEAR_COUNTS_SQL, False),
     ("incident_duration_by_offense", s.incident_duration_by_offense, s.INCIDENT_DURATION_BY_OFFENSE_SQL, False),
     ("incident_victims_by_city", i.incident_victims_by_city, i.INCIDENT_VICTIMS_BY_CITY_SQL, False),
+    ("agency_response_lag", i.agency_response_lag, i.AGENCY_RESPONSE_LAG_SQL, False),
     ("shift_offense_hours", s.shift_offense_hours, s.SHIFT_OFFENSE_HOURS_SQL, False),
 ]
 
