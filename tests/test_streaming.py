@@ -169,3 +169,31 @@ def test_scan_numbers_lines_across_splits(spark, scratch, lines_per_file):
     want = [("one.csv", i, f"{i},{'x' * (i % 50)}") for i in range(1, lines_per_file + 1)]
     want += [("two.csv", 1, ""), ("two.csv", 2, "a"), ("two.csv", 3, "")]
     assert sorted(got) == sorted(want)
+
+
+def test_daily_counts_drop_rows_after_the_lateness_allowance(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql.types import StructType
+
+    ddl = "report_id long, occurred_at timestamp_ntz, updated_at timestamp_ntz"
+    schema = StructType.fromDDL(ddl)
+    d = dt.datetime
+    # Made-up deliveries. The first file moves event time to Jan 20 (watermark Jan 13).
+    first = [(1, d(2021, 1, 1, 10), d(2021, 1, 2)), (2, d(2021, 1, 1, 11), d(2021, 1, 2)),
+             (3, d(2021, 1, 12, 9), d(2021, 1, 13)), (4, d(2021, 1, 20, 8), d(2021, 1, 21))]
+    # The second: Jan 2 is behind the watermark (dropped), Jan 14 is within the allowance (counted),
+    # and Jan 30 moves the watermark past Jan 14 and Jan 20 so both days are emitted.
+    second = [(5, d(2021, 1, 2, 12), d(2021, 1, 22)), (6, d(2021, 1, 14, 12), d(2021, 1, 22)),
+              (7, d(2021, 1, 30, 12), d(2021, 1, 31))]
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing)
+    for name, rows in (("a", first), ("b", second)):
+        staged = f"{scratch}/staged-{name}"
+        spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(staged)
+        shutil.copy(glob.glob(f"{staged}/*.parquet")[0], f"{landing}/{name}.parquet")
+        result = jobs.stream_daily_counts(spark, landing, out, schema, files_per_batch=1)
+    got = sorted(spark_rows(result))
+    assert (dt.date(2021, 1, 1), 2) in got and (dt.date(2021, 1, 12), 1) in got
+    assert (dt.date(2021, 1, 14), 1) in got and (dt.date(2021, 1, 20), 1) in got
+    assert all(day != dt.date(2021, 1, 2) for day, _ in got)
