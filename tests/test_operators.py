@@ -155,3 +155,21 @@ def test_reports_resume_after_a_stop(spark, sf001, scratch):
         assert len(parts) == 1
         with open(f"{out}/{name}/{parts[0]}") as fh:
             assert sum(1 for line in fh if line.startswith(("Year,", "CrimeType,", "City,", "Time,"))) == 1
+
+
+def test_lookup_side_broadcasts_only_under_its_bound(spark):
+    from blotter.operators.joins import lookup_side
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 1000, 10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        under = big.join(lookup_side(small, max_rows=1000), "k")
+        over = big.join(lookup_side(small, max_rows=10), "k")
+        under_plan = under._jdf.queryExecution().executedPlan().toString()
+        over_plan = over._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in under_plan or "BroadcastExchange" in under_plan
+        assert "BroadcastExchange" not in over_plan
+        assert under.count() == over.count() == 100
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
