@@ -30,7 +30,7 @@ from blotter.session import checkpointed
 
 #: N-grams held back because many sets have them: at most this many, each in at least ``COMMON_SETS``
 #: sets. This only decides the order, and so the speed.
-COMMON_NGRAMS, COMMON_SETS = 500_000, 24
+COMMON_NGRAMS, COMMON_SETS = 1_000_000, 6
 #: Cost of scanning a single n-gram's entry, in rows written for a pair.
 SCAN_COST = 4.0
 REMEMBERED = 1_000_000
@@ -67,7 +67,7 @@ def set_sizes(docs: DataFrame, words: int) -> DataFrame:
             if seen:
                 ngrams = np.sort(np.concatenate(list(seen.values())))
                 edges = np.flatnonzero(np.concatenate(([True], ngrams[1:] != ngrams[:-1], [True])))
-                often = np.flatnonzero(np.diff(edges) >= 4)
+                often = np.flatnonzero(np.diff(edges) >= 2)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(["common"] * len(often)), pa.nulls(len(often), pa.int64()), pa.array(np.diff(edges)[often]),
                      pa.array(ngrams[edges[often]].view(np.int64))], ["kind", "doc_id", "size", "key"])
@@ -97,7 +97,8 @@ def choose_boundary(histogram: dict[int, int], percent: int) -> int:
 
 
 def index_entries(docs: DataFrame, words: int, percent: int, boundary: int, common: np.ndarray) -> DataFrame:
-    """The inverted index (token, item, size, bridge): ``bridge`` marks small sets' single n-grams."""
+    """The inverted index (token, item, size, bridge, place): ``bridge`` marks small sets' single n-grams,
+    ``place`` counts the n-grams of the set that come before."""
     sent = docs.sparkSession.sparkContext.broadcast(common)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,10 +106,11 @@ def index_entries(docs: DataFrame, words: int, percent: int, boundary: int, comm
         maybe = np.zeros(1 << 24, bool)
         maybe[(often >> np.uint64(40)).astype(np.int64)] = True
         for batch in batches:
-            tokens, items, sizes, bridges = [], [], [], []
+            tokens, items, sizes, bridges, places = [], [], [], [], []
 
-            def add(found: np.ndarray, bridge: bool) -> None:
+            def add(found: np.ndarray, bridge: bool, place: np.ndarray) -> None:
                 tokens.append(found)
+                places.append(place.astype(np.int32))
                 items.append(np.full(len(found), key))
                 sizes.append(np.full(len(found), size, np.int32))
                 bridges.append(np.full(len(found), bridge))
@@ -120,23 +122,24 @@ def index_entries(docs: DataFrame, words: int, percent: int, boundary: int, comm
                 if len(done) > REMEMBERED:
                     done.clear()
                 done.add(key)
-                late = maybe[(ngrams >> np.uint64(40)).astype(np.int64)]
-                if late.any():
-                    late[late] = np.isin(ngrams[late], often)
-                    ngrams = np.concatenate((ngrams[~late], ngrams[late]))
+                late = np.flatnonzero(maybe[(ngrams >> np.uint64(40)).astype(np.int64)])
+                if len(late):
+                    late = late[often[np.minimum(np.searchsorted(often, ngrams[late]), len(often) - 1)] == ngrams[late]]
+                    ngrams = np.concatenate((np.delete(ngrams, late), ngrams[late]))
                 if size < boundary:
                     first = ngrams[: _prefix(size, percent, 2)]
                     x, y = np.triu_indices(len(first), 1)
                     low, high = np.minimum(first[x], first[y]), np.maximum(first[x], first[y])
-                    add(mix(low * np.uint64(3) + high), False)
+                    add(mix(low * np.uint64(3) + high), False, np.zeros(len(x)))
                 if size * 100 >= boundary * percent:
-                    add(ngrams[: _prefix(size, percent, 1)], size < boundary)
+                    first = ngrams[: _prefix(size, percent, 1)]
+                    add(first, size < boundary, np.arange(len(first)))
             if tokens:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(items)), pa.array(np.concatenate(sizes)),
-                     pa.array(np.concatenate(bridges))], ["token", "item", "size", "bridge"])
+                     pa.array(np.concatenate(bridges)), pa.array(np.concatenate(places))], ["token", "item", "size", "bridge", "place"])
 
-    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(entries, "token long, item long, size int, bridge boolean")
+    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(entries, "token long, item long, size int, bridge boolean, place int")
 
 
 def _stored_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -149,20 +152,42 @@ def _stored_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(sets, "item long, ngrams binary")
 
 
+def _common(left: pa.Scalar, right: pa.Scalar) -> tuple[int, int]:
+    """Sizes of the intersection and the union of two stored sets."""
+    both = np.sort(np.concatenate((np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64))))
+    common = int((both[1:] == both[:-1]).sum())
+    return common, len(both) - common
+
+
 def _similar(percent: int):
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [_common(x, y) for x, y in zip(batch.column("x"), batch.column("y"))]
+            yield batch.select(["a", "b"]).filter(pa.array([100 * common >= percent * union for common, union in sizes], pa.bool_()))
+
+    return check
+
+
+def _possible(percent: int):
+    """Drop pairs whose listed n-grams differ so much that the sets cannot be similar."""
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate((x, y)))
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            for x, y, m, n in zip(batch.column("x"), batch.column("y"), batch.column("m").to_pylist(), batch.column("n").to_pylist()):
+                unlisted = max(m, n) - _prefix(max(m, n), percent, 1)
+                keep.append(not x.is_valid or not y.is_valid or (_common(x, y)[0] + unlisted) * (100 + percent) >= percent * (m + n))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return check
 
 
+def _packed_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = [np.array(tokens, np.int64).tobytes() if tokens else None for tokens in batch.column("tokens").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("item"), batch.column("size"), pa.array(packed, pa.binary())], ["item", "size", "listed"])
+
+
 def similar_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, size of its n-gram set, and component_id: the smallest doc_id reachable over links.
 
@@ -178,21 +203,33 @@ def similar_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     classes = checkpointed(sets.filter("size > 0").groupBy("key").agg(F.min("doc_id").alias("least"), F.first("size").alias("size")), "set-classes")
     histogram = {row["step"]: row["n"] for row in classes.groupBy(F.least("size", F.lit(1000)).alias("step")).agg(F.count("*").alias("n")).collect()}
     often = described.filter("kind = 'common'").groupBy("key").agg(F.sum("size").alias("sets")).filter(F.col("sets") >= COMMON_SETS)
-    common = np.array([row[0] for row in often.orderBy(F.desc("sets"), "key").limit(COMMON_NGRAMS).select("key").collect()], np.int64).view(np.uint64)
-    index = index_entries(docs, words, percent, choose_boundary(histogram, percent), np.sort(common))
+    common = often.orderBy(F.desc("sets"), "key").limit(COMMON_NGRAMS).select("key").toArrow().column(0).to_numpy().view(np.uint64)
+    boundary = choose_boundary(histogram, percent)
+    index = index_entries(docs, words, percent, boundary, np.sort(common))
     entries = checkpointed(shared_entries(index), "shared-ngrams")
-    items = checkpointed(entries.select(F.col("item").alias("key")).distinct().join(classes, "key").select(F.col("least").alias("doc_id")).distinct(), "indexed-sets")
-    wanted = docs.alias("d").join(broadcast_if_small(items).alias("i"), F.col("d.doc_id").eqNullSafe(F.col("i.doc_id")), "left_semi")
-    stored = checkpointed(_stored_sets(wanted, words).dropDuplicates(["item"]), "ngram-sets")
+    single = F.when((F.col("size") >= boundary) | F.col("bridge"), F.col("token"))
+    listed = checkpointed(entries.groupBy("item").agg(F.first("size").alias("size"), F.collect_list(single).alias("tokens")).mapInArrow(
+        _packed_tokens, "item long, size int, listed binary"), "listed-ngrams")
+
+    def sides(pairs: DataFrame, stored: DataFrame, *columns: tuple[str, str, str]) -> DataFrame:
+        for side, number in (("a", 1), ("b", 2)):
+            pairs = pairs.join(stored.select(F.col("item").alias(side), *[F.col(c[0]).alias(c[number]) for c in columns]), side)
+        return pairs
 
     def verify(pairs: DataFrame) -> DataFrame:
-        left = stored.select(F.col("item").alias("a"), F.col("ngrams").alias("x"))
-        right = stored.select(F.col("item").alias("b"), F.col("ngrams").alias("y"))
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
+        """First by the listed n-grams alone, then by the whole sets of the pairs left."""
+        left = checkpointed(sides(pairs, listed, ("listed", "x", "y"), ("size", "m", "n")).mapInArrow(_possible(percent), "a long, b long"), "possible-pairs")
+        keys = left.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        ids = checkpointed(keys.join(classes, "key").select(F.col("least").alias("doc_id")).distinct(), "compared-documents")
+        wanted = docs.alias("d").join(broadcast_if_small(ids).alias("i"), F.col("d.doc_id").eqNullSafe(F.col("i.doc_id")), "left_semi")
+        stored = checkpointed(_stored_sets(wanted, words).dropDuplicates(["item"]), "ngram-sets")
+        return sides(left, stored, ("ngrams", "x", "y")).mapInArrow(_similar(percent), "a long, b long")
 
     def allowed(x: str, y: str) -> Column:
+        """By size, and by what can follow if this is the first n-gram in common."""
         small, large = F.least(f"{x}.size", f"{y}.size"), F.greatest(f"{x}.size", f"{y}.size")
-        return (small * 100 >= large * percent) & ~(F.col(f"{x}.bridge") & F.col(f"{y}.bridge"))
+        most = F.least(F.col(f"{x}.size") - F.col(f"{x}.place"), F.col(f"{y}.size") - F.col(f"{y}.place"))
+        return (small * 100 >= large * percent) & ~(F.col(f"{x}.bridge") & F.col(f"{y}.bridge")) & (most * (100 + percent) >= (small + large) * percent)
 
     roots = link(entries, allowed, verify)
     rooted = classes.join(roots, classes["key"] == roots["node"], "left").select("key", "least", F.coalesce("root", "key").alias("root"))

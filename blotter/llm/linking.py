@@ -19,7 +19,9 @@ from blotter.session import checkpointed
 
 #: Hub rounds are repeated while more than this many pairs per entry row would be left to compare.
 PAIRS_PER_ROW = 4
-HUB_ROUNDS = 6
+HUB_ROUNDS = 3
+#: Edges of 16 bytes whose components one task finds.
+EDGES_PER_TASK = 3_000_000
 
 
 def shared_entries(entries: DataFrame) -> DataFrame:
@@ -47,13 +49,36 @@ def shared_entries(entries: DataFrame) -> DataFrame:
     return entries.repartition("token").sortWithinPartitions(*entries.columns).mapInArrow(keep, entries.schema)
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over all edges of one task."""
+    root: dict[int, int] = {}
+
+    def find(node: int) -> int:
+        while root[node] != node:
+            root[node] = node = root[root[node]]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            root.setdefault(a, a)
+            root.setdefault(b, b)
+            a, b = find(a), find(b)
+            root[max(a, b)] = min(a, b)
+    nodes = list(root)
+    for first in range(0, len(nodes), 100_000):
+        part = nodes[first: first + 100_000]
+        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array([find(n) for n in part], pa.int64())], ["node", "root"])
+
+
 def components(edges: DataFrame) -> DataFrame:
-    """(node, root) for every node of ``edges`` (a, b); the root is the smallest node of its component.
+    """(node, root) for every node of ``edges`` (a, b), a stored table; the root is the smallest node of its component.
 
-    Alternates between hanging each node's larger neighbours and its smaller
+    Up to ``EDGES_PER_TASK`` edges are joined by one task. Beyond that it alternates between hanging each node's larger neighbours and its smaller
     ones onto their minimum, which ends after a number of steps that grows
     with the logarithm of the longest path. Every step is a stored table.
     """
+    if edges.count() <= EDGES_PER_TASK:
+        return edges.coalesce(1).mapInArrow(_joined, "node long, root long")
     current = checkpointed(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct(), "edges")
     state = None
     while True:

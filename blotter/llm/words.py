@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = (1 << 21) - 1
 BASE = 0x9E3779B97F4A7C15 | 1
 U64 = np.uint64
 
@@ -37,7 +37,7 @@ SPACED = byte_class("20 09-0D")
 ALPHANUMERIC = byte_class("00-2F 3A-60 7B-7F") | np.isin(np.arange(256), np.arange(65, 91))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     out = []
@@ -103,7 +103,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     if not len(starts):
         return np.zeros(0, U64)
     size = 1 << max(16, int(len(data)).bit_length())
-    powers, inverse = _powers(size) if size <= 1 << 24 else _powers.__wrapped__(size)
+    powers, inverse = _powers(size) if size <= 1 << 21 else _powers.__wrapped__(size)
     sums = np.zeros(len(data) + 1, U64)
     np.cumsum(_byte_values()[data] * powers[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(U64))
