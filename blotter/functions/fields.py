@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 # One CSV field followed by its comma: either a double-quoted field (doubled
 # quotes inside) or a run of non-comma characters.
-_CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+# Possessive runs match without recursion, so fields may be of any length.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_CSV_FIELD = rf'({_QUOTED}|[^,]*+),'
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +33,7 @@ def field(tokens: Column, index: int) -> Column:
 
 def strip_one_cr(c: Column | str) -> Column:
     """Drop one trailing carriage return (the rest of a CRLF line break)."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def split_csv(c: Column | str) -> Column:
@@ -45,8 +47,8 @@ def split_csv(c: Column | str) -> Column:
 def unquote(c: Column | str) -> Column:
     """Remove enclosing double quotes and turn doubled quotes into one."""
     c = _col(c)
-    inner = F.regexp_replace(F.regexp_extract(c, r'^"((?:[^"]|"")*)"$', 1), '""', '"')
-    return F.when(c.rlike(r'^"(?:[^"]|"")*"$'), inner).otherwise(c)
+    inner = F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))
+    return F.when(c.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(c)
 
 
 def csv_field(tokens: Column, index: int) -> Column:
