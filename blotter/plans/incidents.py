@@ -183,7 +183,8 @@ def start_time():
     """start_date as a zone-free timestamp, from the first layout that reads it fully."""
     text = F.col("start_date")
     full = F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}( |$)"), text)
-    return F.coalesce(*[F.try_to_timestamp(full, F.lit(layout)).cast("timestamp_ntz") for layout in START_LAYOUTS])
+    read = F.coalesce(*[F.try_to_timestamp(F.concat(full, F.lit(" +0000")), F.lit(f"{layout} Z")) for layout in START_LAYOUTS])
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(read))
 
 
 def agency_response_lag(spark: SparkSession, base_dir: str, late_hours: int = 24 * 30) -> DataFrame:

@@ -5,7 +5,7 @@ applied in date order as upserts (a later version replaces the stored row;
 older or equal versions change nothing). The table is a keyed store that
 merges on read: each merge writes only its batch, reads keep the newest
 version per report, and periodic compaction folds the batches into a new
-base. Its ledger records the applied batch dates, so a stopped job resumes
+base. Its ledger records the applied batch dates and their sizes, so a stopped job resumes
 after the last recorded merge and reapplying a batch is harmless.
 
 Because "latest version wins" is associative and commutative, consecutive
@@ -27,9 +27,9 @@ from blotter.session import job_dir
 from blotter.sources.store import KeyedTable
 
 
-def batch_dates(df: DataFrame) -> list[dt.date]:
-    """The delivery dates present, in order (one small row per calendar day)."""
-    return [r[0] for r in df.select(F.to_date(UPDATED).alias("d")).distinct().orderBy("d").collect()]
+def batch_dates(df: DataFrame) -> dict[dt.date, int]:
+    """The delivery dates present, in order, with their rows (one small row per calendar day)."""
+    return {r[0]: r[1] for r in df.groupBy(F.to_date(UPDATED).alias("d")).count().orderBy("d").collect()}
 
 
 def current_table(spark: SparkSession, path: str, schema) -> KeyedTable:
@@ -41,11 +41,15 @@ def apply_daily_batches(spark: SparkSession, deliveries: DataFrame, out_dir: str
                         dates_per_merge: int | None = None, max_merges: int | None = None) -> DataFrame:
     """Apply every not-yet-applied delivery date to the stored table; return the current table.
 
+    The ledger holds each date with the rows it had; a date that has received
+    more rows since then is applied again, which changes only what is new.
+
     ``max_merges`` stops after that many merges, as a stop would.
     """
     table = current_table(spark, out_dir, deliveries.schema)
     applied = table.applied_tags()
-    pending = [d for d in batch_dates(deliveries) if d.isoformat() not in applied]
+    tags = {day: f"{day} {rows} rows" for day, rows in batch_dates(deliveries).items()}
+    pending = [day for day, tag in tags.items() if tag not in applied]
     step = dates_per_merge or max(1, len(pending))
     merges = 0
     for start in range(0, len(pending), step):
@@ -54,7 +58,7 @@ def apply_daily_batches(spark: SparkSession, deliveries: DataFrame, out_dir: str
         chunk = pending[start:start + step]
         day = F.to_date(UPDATED)
         batch = deliveries.where(day.between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        table.commit(batch, [d.isoformat() for d in chunk])
+        table.commit(batch, [tags[d] for d in chunk])
         merges += 1
     return table.read()
 

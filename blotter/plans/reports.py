@@ -22,7 +22,9 @@ from blotter.operators.ranking import with_position
 from blotter.plans import incidents, offences, rates, shifts
 from blotter.session import fresh_dir, job_dir
 from blotter.sources import fs
+from blotter.sources.fs import content_version
 from blotter.sources.sinks import format_line, read_headed_csv, read_result_lines, write_headed_csv, write_lines
+from blotter.tables import AREA_RATES, INCIDENT_REPORTS, OFFENCE_REPORTS, SHIFT_INCIDENTS, table_path
 
 
 @dataclass(frozen=True)
@@ -99,8 +101,12 @@ def run_reports(spark: SparkSession, base_dir: str, out_dir: str, stop_after: in
 
 
 def run_all_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All four reports stored as chart-ready files; a rerun resumes instead of redoing finished ones."""
-    return run_reports(spark, base_dir, job_dir(spark, "run_all_reports", base_dir))
+    """All four reports stored as chart-ready files; a rerun resumes instead of redoing finished ones.
+
+    The folder belongs to one state of the input files, so changed input is reported afresh.
+    """
+    version = content_version(spark, [table_path(base_dir, t) for t in (AREA_RATES, OFFENCE_REPORTS, INCIDENT_REPORTS, SHIFT_INCIDENTS)])
+    return run_reports(spark, base_dir, f"{job_dir(spark, 'run_all_reports', base_dir)}/{version}")
 
 
 def ranked_bar_series(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -156,7 +156,8 @@ def stream_hourly_agency_volume(spark: SparkSession, source: str, out_dir: str,
                                 file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Deliveries per agency and hour of delivery time; windows are updated as rows arrive."""
     rows = read_stream(spark, source, schema, file_glob, files_per_batch)
-    counts = rows.groupBy(F.date_trunc("hour", "ingested_at").alias("window_start"), "agency") \
+    within_hour = F.make_dt_interval(mins=F.minute("ingested_at"), secs=F.date_part(F.lit("SECOND"), "ingested_at"))
+    counts = rows.groupBy((F.col("ingested_at") - within_hour).alias("window_start"), "agency") \
                  .agg(F.count(F.lit(1)).alias("deliveries"))
     table = KeyedTable(spark, f"{out_dir}/windows", StructType.fromDDL(
         "window_start timestamp_ntz, agency string, deliveries bigint"), ["window_start", "agency"])

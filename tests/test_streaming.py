@@ -118,7 +118,7 @@ def test_merge_never_lets_older_versions_win(spark, sf001, scratch):
     merges.apply_daily_batches(spark, deliveries, out)
     table = merges.current_table(spark, out, deliveries.schema)
     # Reapplying an old batch (the first day's rows) as a new merge changes nothing.
-    first_day = deliveries.where(F.to_date("updated_at") == F.lit(merges.batch_dates(deliveries)[0]))
+    first_day = deliveries.where(F.to_date("updated_at") == F.lit(min(merges.batch_dates(deliveries))))
     table.commit(first_day, ["replay"])
     assert_same(spark_rows(table.read()), duck_rows(sf001, f"SELECT * FROM {CURRENT_OFFENCES}"))
 
