@@ -65,7 +65,7 @@ def _piece_pattern(spec: dict) -> re.Pattern | None:
     if spec.get("normalizer") is None and [s.get("type") for s in steps] == ["ByteLevel"]:
         if steps[0].get("use_regex", True) and not steps[0].get("add_prefix_space", True):
             return re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-    if steps[0].get("type") == "Split" and r"[^\s\p{L}\p{N}]+" in str(steps[0].get("pattern")) and steps[0].get("invert"):
+    if steps[0].get("type") == "Split" and r"[^\s\p{L}\p{N}]+" in steps[0]["pattern"].get("Regex", "") and steps[0].get("invert"):
         return re.compile(f"[^{WHITE_SPACE}]+")
     return None
 

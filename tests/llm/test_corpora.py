@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm import contamination, exact, idcoder, idfiles, jaccard, licenses, lines, packing, preferences, queries, toxicity, warc
+from blotter.llm import contamination, exact, idcoder, idfiles, jaccard, licenses, lines, packing, preferences, queries, tokens, toxicity, warc
 from blotter.llm.automaton import LexiconAutomaton
 from blotter.llm.fmindex import FMIndex
 
@@ -196,3 +196,15 @@ def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, []).select("doc_id", "text")
     assert not jaccard.similar_sets(docs).collect() and not lines.remove_shared_lines(docs).collect() and not licenses.scan_licences(docs).collect()
     assert not packing.lay_out(packing.token_pieces(docs, queries.vocabulary("word_bpe_49k.json"))).collect()
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_encoded_in_pieces_keep_their_ids(name):
+    """Random strings of letters, marks, digits and unusual white space, made up for the test."""
+    draw = random.Random(5)
+    letters = [*"aAbZ 's't1,.\n\t\r", "\x85", "\xa0", " ", "　", "́", "̸", "é", "İ", "Σ", "中", "😀", "\x1c", "​", "\x00"]
+    texts = ["".join(draw.choices(letters, k=draw.randint(0, 40))) for _ in range(5000)]
+    encoder = tokens.encoder(queries.vocabulary(name))
+    assert encoder.pieces is not None
+    whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert encoder.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
