@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 
 def kmeans_clusters(points: DataFrame, x: str, y: str, k: int = 8, seed: int = 7,
-                    max_iter: int = 40) -> DataFrame:
-    """Cluster 2-d points; one row per cluster: cluster, centre_<x>, centre_<y>, size.
+                    max_iter: int = 500) -> DataFrame:
+    """Cluster 2-d points; one row per cluster: cluster, centre_<x>, centre_<y>, size, converged.
 
-    The feature vectors are persisted for the iterations (memory, spilling
+    ``converged`` is false when the centres were still moving after ``max_iter`` passes. The feature vectors are persisted for the iterations (memory, spilling
     to disk; lost blocks are recomputed from their lineage) and released
     after the fit. Cluster sizes come from the fit's own final assignment.
     """
@@ -29,11 +29,12 @@ def kmeans_clusters(points: DataFrame, x: str, y: str, k: int = 8, seed: int = 7
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features").fit(features)
-        sizes = model.summary.clusterSizes
+        sizes, converged = model.summary.clusterSizes, model.summary.numIter < max_iter
     finally:
         features.unpersist()
-    rows = [(i, float(c[0]), float(c[1]), int(sizes[i])) for i, c in enumerate(model.clusterCenters())]
-    return points.sparkSession.createDataFrame(rows, f"cluster int, centre_{x} double, centre_{y} double, size bigint")
+    rows = [(i, float(c[0]), float(c[1]), int(sizes[i]), converged) for i, c in enumerate(model.clusterCenters())]
+    return points.sparkSession.createDataFrame(
+        rows, f"cluster int, centre_{x} double, centre_{y} double, size bigint, converged boolean")
 
 
 def text_classifier(text: str, label: str, num_features: int = 1 << 15, smoothing: float = 0.5) -> Pipeline:

@@ -78,18 +78,7 @@ def band_keys(bands: int, rows: int) -> Column:
                      for b in range(bands)])
 
 
-def jaccard(a: Column, b: Column) -> Column:
-    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-
-
-def signature_matches(a: Column, b: Column, n: int) -> Column:
-    """How many of the n signature positions agree."""
-    return F.aggregate(F.sequence(F.lit(0), F.lit(n - 1)), F.lit(0),
-                       lambda acc, i: acc + F.when(F.get(a, i) == F.get(b, i), 1).otherwise(0))
-
-
-def similar_pairs(texts: DataFrame, text: str, threshold: float = 0.6,
-                  bands: int = 32, rows: int = 4, estimate_margin: float = 0.1) -> DataFrame:
+def similar_pairs(texts: DataFrame, text: str, threshold: float = 0.6, bands: int = 32, rows: int = 4) -> DataFrame:
     """Pairs (a, b), a < b, of distinct texts with trigram Jaccard >= threshold.
 
     ``texts`` holds one row per distinct text. Steps:
@@ -98,34 +87,32 @@ def similar_pairs(texts: DataFrame, text: str, threshold: float = 0.6,
        carry 8-byte ids instead of whole texts;
     2. MinHash signatures (stored once, read by three branches) and band
        keys propose candidate pairs;
-    3. candidates whose signature agreement is far below the threshold
-       (by ``estimate_margin``, many standard errors) are set aside using the
-       fixed-size signatures, before any trigram set is shipped;
+    3. candidates whose set sizes rule the threshold out are dropped before
+       any trigram set is shipped; this loses no pair;
     4. the rest are verified with the exact Jaccard of their trigram sets.
     """
     n = bands * rows
     indexed = checkpointed(texts.select(F.col(text).alias("t")).withColumn("tid", F.monotonically_increasing_id()))
-    gram_rows = trigram_codes(indexed, "t", "tid")
-    signed = checkpointed(minhash_signatures(gram_rows, "tid", "gram", n))
+    grams = checkpointed(trigram_codes(indexed, "t", "tid").groupBy("tid").agg(F.collect_set("gram").alias("g"))
+                         .withColumn("n", F.size("g")), "trigram-sets")
+    signed = checkpointed(minhash_signatures(grams.select("tid", F.explode("g").alias("gram")), "tid", "gram", n))
     slots = [F.get(F.col("sig"), j).alias(f"_h{j}") for j in range(n)]
     banded = signed.select("tid", *slots).select("tid", F.posexplode(band_keys(bands, rows)).alias("band", "key"))
     left, right = banded.alias("l"), banded.alias("r")
     candidates = left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.key") == F.col("r.key"))
                            & (F.col("l.tid") < F.col("r.tid"))) \
                      .select(F.col("l.tid").alias("x"), F.col("r.tid").alias("y")).distinct()
-    sx = signed.select(F.col("tid").alias("x"), F.col("sig").alias("sx"))
-    sy = signed.select(F.col("tid").alias("y"), F.col("sig").alias("sy"))
-    estimated = candidates.join(sx, "x").join(sy, "y") \
-        .where(signature_matches(F.col("sx"), F.col("sy"), n) >= (threshold - estimate_margin) * n) \
-        .select("x", "y")
-    grams = gram_rows.groupBy("tid").agg(F.collect_set("gram").alias("g"))
-    gx = grams.select(F.col("tid").alias("x"), F.col("g").alias("gx"))
-    gy = grams.select(F.col("tid").alias("y"), F.col("g").alias("gy"))
-    verified = estimated.join(gx, "x").join(gy, "y")
-    # Size filter first: Jaccard >= threshold needs min(|X|,|Y|) >= threshold * max(|X|,|Y|).
-    sizes_ok = F.least(F.size("gx"), F.size("gy")) >= F.greatest(F.size("gx"), F.size("gy")) * threshold
-    scored = verified.where(sizes_ok).select("x", "y", jaccard(F.col("gx"), F.col("gy")).alias("similarity")) \
-                     .where(F.col("similarity") >= threshold)
+    # Jaccard >= threshold needs min(|X|,|Y|) >= threshold * max(|X|,|Y|).
+    sized = candidates.join(grams.select(F.col("tid").alias("x"), F.col("n").alias("nx")), "x") \
+        .join(grams.select(F.col("tid").alias("y"), F.col("n").alias("ny")), "y") \
+        .where(F.least("nx", "ny") >= F.greatest("nx", "ny") * threshold)
+    possible = checkpointed(sized, "possible-pairs").repartition("x", "y")
+    sets = possible.join(grams.select(F.col("tid").alias("x"), F.col("g").alias("gx")), "x") \
+        .join(grams.select(F.col("tid").alias("y"), F.col("g").alias("gy")), "y")
+    common = F.size(F.array_intersect("gx", "gy"))
+    scored = sets.select("x", "y", "nx", "ny", common.alias("common")) \
+        .select("x", "y", (F.col("common") / (F.col("nx") + F.col("ny") - F.col("common"))).alias("similarity")) \
+        .where(F.col("similarity") >= threshold)
     tx = indexed.select(F.col("tid").alias("x"), F.col("t").alias("tx"))
     ty = indexed.select(F.col("tid").alias("y"), F.col("t").alias("ty"))
     named = scored.join(tx, "x").join(ty, "y")

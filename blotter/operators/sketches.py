@@ -7,16 +7,18 @@ holding a large part of the rows costs one small state per task.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup_side
-
 # log2 of the HyperLogLog register count: 16,384 registers, about 0.8% relative
 # standard error; small sets are kept as exact coupon lists.
 HLL_LG_K = 14
 # Quantile summary accuracy: rank error at most n / 10,000, exact below that size.
 QUANTILE_ACCURACY = 10_000
+# Counters of the frequent-items sketch.
+TRACKED_ITEMS = 10_000
 
 
 def approx_distinct(c: Column | str, lg_k: int = HLL_LG_K) -> Column:
@@ -34,39 +36,23 @@ def approx_quartiles(c: Column | str, accuracy: int = QUANTILE_ACCURACY) -> Colu
     return F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy)
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int | None = None) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; no shuffle."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_keys(df: DataFrame, key: str, fraction: float, seed: int | None = None) -> DataFrame:
+    """All rows of each key that a seeded hash picks with probability ``fraction``; no shuffle."""
+    seed = random.getrandbits(62) if seed is None else seed
+    drawn = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1_000_000))
+    return df.where(drawn < int(fraction * 1_000_000))
 
 
 def frequent_items(df: DataFrame, key: str, min_share: float, k: int,
                    name: str = "estimated_rows") -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows, at most the k largest, with exact counts.
+    """Keys estimated to hold at least ``min_share`` of the rows, at most the k largest, with estimated counts.
 
-    A key with at least ``min_share`` of all rows holds at least that share of
-    the rows of some partition. So each task proposes the keys frequent in
-    its own partition (at most 1 / min_share of them), the proposals form a
-    small, size-checked lookup, and only rows of proposed keys are counted
-    and shuffled. Memory per task is bounded by its partition; nothing else
-    leaves the tasks.
+    One pass keeps counters for ``TRACKED_ITEMS`` keys per task and merges
+    them; an estimate is off by at most 3.5 / ``TRACKED_ITEMS`` of the rows.
+    Keys must not be null.
     """
-    keyed = df.select(F.col(key).alias("_item"))
-    share = float(min_share)
-
-    def local_frequent(batches):
-        import pandas as pd
-
-        parts = [batch["_item"] for batch in batches]
-        if not parts:
-            return
-        items = pd.concat(parts, ignore_index=True)
-        counts = items.value_counts(dropna=False)
-        frequent = counts[counts >= share * len(items)]
-        yield pd.DataFrame({"_item": frequent.index.astype(object)})
-
-    proposals = keyed.mapInPandas(local_frequent, "_item string").distinct()
-    candidates = lookup_side(proposals, name="frequent-candidates")
-    counts = keyed.join(candidates, "_item", "left_semi").groupBy("_item").agg(F.count(F.lit(1)).alias(name))
-    total = df.agg(F.count(F.lit(1))).scalar()
-    kept = counts.where(F.col(name) >= total * min_share).withColumnRenamed("_item", key)
-    return kept.orderBy(F.col(name).desc(), F.col(key).asc()).limit(k)
+    most = int(1 / min_share) + 1
+    tops = df.agg(F.count(F.lit(1)).alias("_total"), F.expr(f"approx_top_k(`{key}`, {most}, {TRACKED_ITEMS})").alias("_top"))
+    found = tops.select("_total", F.explode("_top").alias("_item")).where(F.col("_item.count") >= F.col("_total") * min_share)
+    return found.select(F.col("_item.item").alias(key), F.col("_item.count").alias(name)) \
+                .orderBy(F.col(name).desc(), F.col(key).asc()).limit(k)

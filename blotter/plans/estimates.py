@@ -1,7 +1,7 @@
 """Approximate answers with stated error bounds, for very large feeds.
 
 Distinct counts use HyperLogLog sketches, quartiles a mergeable quantile
-summary, shares a one-percent Bernoulli sample; each aggregates with a
+summary, shares a one-percent sample of report ids; each aggregates with a
 fixed-size state per group, combined map-side.
 """
 
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import normalize_description
 from blotter.operators.aggregates import count_by, with_share
-from blotter.operators.sketches import approx_distinct, approx_quartiles, bernoulli_sample, frequent_items
-from blotter.plans.offences import category, current, reports
+from blotter.operators.sketches import approx_distinct, approx_quartiles, frequent_items, sample_keys
+from blotter.plans.offences import KEY, category, current, reports
 from blotter.plans.shifts import shift_incidents
+from blotter.session import checkpointed
 
 
 def _normalized_descriptions(spark: SparkSession, base_dir: str, *extra: str) -> DataFrame:
@@ -52,7 +53,10 @@ def approx_top_descriptions(spark: SparkSession, base_dir: str, min_share: float
 
 def sampled_category_shares(spark: SparkSession, base_dir: str, fraction: float = 0.01,
                             seed: int | None = None) -> DataFrame:
-    """Category shares estimated from a Bernoulli sample of current reports."""
-    rows = current(reports(spark, base_dir), ["description"]).where(F.col("description").isNotNull())
-    sample = bernoulli_sample(rows, fraction, seed).select(category())
-    return with_share(count_by(sample, "category", "sampled"), "sampled")
+    """Category shares estimated from a random sample of current reports.
+
+    Reports are drawn by their id before their latest versions are chosen, so
+    only the sample is shuffled.
+    """
+    sample = checkpointed(current(sample_keys(reports(spark, base_dir), KEY, fraction, seed), ["description"]), "sampled-reports")
+    return with_share(count_by(sample.where(F.col("description").isNotNull()).select(category()), "category", "sampled"), "sampled")

@@ -31,7 +31,6 @@ from blotter.functions.parse import (
 from blotter.functions.text import trim_control
 from blotter.operators.aggregates import count_by, mean_by, with_share_within
 from blotter.operators.filters import filter_min_fields, filter_year_optional
-from blotter.operators.joins import lookup_side
 from blotter.operators.ranking import sort_by_key, top_k
 from blotter.plans import sqltext as q
 from blotter.session import fresh_dir, job_dir
@@ -189,14 +188,13 @@ def drop_repeated_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines without their file's header, wherever the header text appears.
 
     A file's header is its first line when that is not empty and its first
-    field is not an integer numeral. Headers (one row per file) are a
-    size-checked lookup, so the lines are not shuffled.
+    field is not an integer numeral. There is one header row per file.
     """
     lines = feed_lines(spark, base_dir)
     headers = lines.where((F.col("line_no") == 1) & (F.col("line") != "")
                           & ~is_int_numeral(field(split_plain("line"), 0))) \
                    .select("file_name", F.col("line").alias("_header"))
-    joined = lines.join(lookup_side(headers, name="file-headers"), "file_name", "left")
+    joined = lines.join(headers, "file_name", "left")
     kept = joined.where(F.col("_header").isNull() | ~F.col("line").contains(F.col("_header")))
     return kept.select("line_id", "feed", "file_name", "line_no", "line")
 

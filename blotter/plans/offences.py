@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from blotter.functions.classify import DEFAULT_RULES, Rules, classify, is_unclassified
 from blotter.functions.parse import valid_slash_date, year_before
 from blotter.functions.text import normalize_description
-from blotter.functions.timecols import MICROS_PER_DAY, epoch_micros
 from blotter.operators.aggregates import count_by, with_share, with_share_within
 from blotter.operators.ranking import top_k, top_k_per_group
 from blotter.operators.versions import latest_per_key
@@ -351,25 +350,13 @@ WHERE a.code IS NOT NULL AND b.code IS NOT NULL GROUP BY ALL"""
 def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of status changes between consecutive versions of the same report.
 
-    A report's versions are split by delivery day, so no window holds all
-    versions of a busy report: consecutive versions within one day pair up
-    in a window over that (report, day) bucket, and the step from one day's
-    last version to the next delivery day's first version comes from a
-    window over one summary row per (report, day).
+    Repeated deliveries collapse before the window, which leaves each report
+    its few distinct versions.
     """
-    versions = reports(spark, base_dir).select(KEY, UPDATED, "status").distinct() \
-        .withColumn("_t", epoch_micros(UPDATED)) \
-        .withColumn("_day", F.floor(F.col("_t") / MICROS_PER_DAY))
-    in_day = Window.partitionBy(KEY, "_day").orderBy("_t")
-    within = versions.select(F.lag("status").over(in_day).alias("from_status"), F.col("status").alias("to_status"),
-                             F.lag("_t").over(in_day).alias("_prev")).where(F.col("_prev").isNotNull())
-    days = versions.groupBy(KEY, "_day").agg(F.min(F.struct("_t", "status")).alias("_first"),
-                                             F.max(F.struct("_t", "status")).alias("_last"))
-    by_day = Window.partitionBy(KEY).orderBy("_day")
-    across = days.select(F.lag("_last").over(by_day).alias("_prev_last"), "_first") \
-        .where(F.col("_prev_last").isNotNull()) \
-        .select(F.col("_prev_last.status").alias("from_status"), F.col("_first.status").alias("to_status"))
-    steps = within.select("from_status", "to_status").unionByName(across)
+    versions = reports(spark, base_dir).select(KEY, UPDATED, "status").distinct()
+    in_order = Window.partitionBy(KEY).orderBy(UPDATED)
+    steps = versions.select(F.lag("status").over(in_order).alias("from_status"), F.col("status").alias("to_status"),
+                            F.lag(UPDATED).over(in_order).alias("_before")).where(F.col("_before").isNotNull())
     return count_by(steps, ["from_status", "to_status"], "transitions")
 
 

@@ -26,11 +26,11 @@ def near_duplicate_descriptions(spark: SparkSession, base_dir: str, threshold: f
 
 
 def hotspot_clusters(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
-    """k geographic clusters of current reports with known position: centre and size."""
+    """k geographic clusters of current reports with known position: centre, size and whether the centres settled."""
     points = current(reports(spark, base_dir), ["lat", "lon"]) \
         .where(~((F.col("lat") == 0) & (F.col("lon") == 0)))
     clusters = kmeans_clusters(points, "lat", "lon", k=k)
-    return clusters.select("cluster", "centre_lat", "centre_lon", F.col("size").alias("reports"))
+    return clusters.select("cluster", "centre_lat", "centre_lon", F.col("size").alias("reports"), "converged")
 
 
 def offence_code_classifier(spark: SparkSession, base_dir: str, test_share_pct: int = 20) -> DataFrame:

@@ -2,11 +2,11 @@
 
 Spark splits large files into byte ranges read by different tasks, so a
 line's number within its file is not known to the task that reads it. The
-scan counts the lines of every split (a tiny aggregate: one row per split),
-turns the counts into per-split starting offsets with a window over each
-file's splits, and adds a line's position within its split. No task ever
-holds a whole file, the lines are not shuffled, and files of any size keep
-their exact line numbers.
+scan stores the lines as they were split, counts those of every split (one
+row per split), turns the counts into per-split starting offsets with a
+window over each file's splits, and adds a line's position within its split.
+No task ever holds a whole file, and files of any size keep their exact line
+numbers.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.fields import strip_one_cr
-from blotter.operators.joins import lookup_side
+from blotter.session import checkpointed
 
 
 def scan_lines(spark: SparkSession, path: str, path_glob: str | None = None) -> DataFrame:
@@ -45,20 +45,19 @@ def number_lines(raw: DataFrame) -> DataFrame:
     split starts), _seq (increasing within a task) and _raw. Rows of one
     split are read by one task in file order, so (split, seq) is file order.
 
-    A first pass counts the lines of every split (one small row per split);
-    the starting offsets are stored once in the shared folder. The second
-    pass adds each line's offset through a broadcast of that table (one row
-    per split, sized before use), so the lines themselves are never
-    shuffled; an oversized table falls back to a shuffle join.
+    The rows are stored once with their split and sequence number, since a
+    second reading may cut the files differently. The stored rows are counted
+    per split, and each line gets its split's starting offset by a join with
+    those counts (one small row per split).
     """
+    raw = checkpointed(raw, "feed-lines")
     splits = (raw.groupBy("_file_path", "_split")
                  .agg(F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_lines")))
     before = Window.partitionBy("_file_path").orderBy("_split") \
                    .rowsBetween(Window.unboundedPreceding, -1)
-    lookup = lookup_side(splits.select(
-        "_file_path", "_split", "_first_seq",
-        F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset")), name="split-offsets")
-    return (raw.join(lookup, ["_file_path", "_split"])
+    offsets = splits.select("_file_path", "_split", "_first_seq",
+                            F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset"))
+    return (raw.join(offsets, ["_file_path", "_split"])
                .select("file_name",
                        (F.col("_offset") + F.col("_seq") - F.col("_first_seq") + 1).alias("line_no"),
                        strip_one_cr("_raw").alias("line")))

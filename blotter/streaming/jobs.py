@@ -32,6 +32,9 @@ from blotter.operators.ranking import top_k
 from blotter.operators.versions import newest_first
 from blotter.sources.store import KeyedTable, VersionedTable
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
@@ -143,12 +146,17 @@ def stream_dedupe_incidents(spark: SparkSession, source: str, out_dir: str, sche
                             file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Append each incident once; re-deliveries are dropped however late they come.
 
-    The seen incident ids are streaming state kept in the checkpoint (use
-    the RocksDB state store for very large id sets).
+    The seen incident ids are streaming state kept in RocksDB, so they need
+    not fit in the executors' memory.
     """
     rows = read_stream(spark, source, schema, file_glob, files_per_batch)
-    run_until_done(rows.dropDuplicates(["incident_id"]).writeStream.format("parquet")
-                   .option("path", f"{out_dir}/clean").outputMode("append"), f"{out_dir}/checkpoint")
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        run_until_done(rows.dropDuplicates(["incident_id"]).writeStream.format("parquet")
+                       .option("path", f"{out_dir}/clean").outputMode("append"), f"{out_dir}/checkpoint")
+    finally:
+        spark.conf.set(STATE_STORE, before)
     return spark.read.parquet(f"{out_dir}/clean")
 
 

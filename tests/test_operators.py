@@ -157,19 +157,29 @@ def test_reports_resume_after_a_stop(spark, sf001, scratch):
             assert sum(1 for line in fh if line.startswith(("Year,", "CrimeType,", "City,", "Time,"))) == 1
 
 
-def test_lookup_side_broadcasts_only_under_its_bound(spark):
-    from blotter.operators.joins import lookup_side
+def test_lines_keep_their_numbers_when_the_split_size_changes(spark, tmp_path):
+    from blotter.sources.lines import scan_lines
 
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(0, 1000, 10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Made-up lines that hold their own number.
+    (tmp_path / "feed.txt").write_text("".join(f"{n}\n" for n in range(1, 20_001)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
-        under = big.join(lookup_side(small, max_rows=1000), "k")
-        over = big.join(lookup_side(small, max_rows=10), "k")
-        under_plan = under._jdf.queryExecution().executedPlan().toString()
-        over_plan = over._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" in under_plan or "BroadcastExchange" in under_plan
-        assert "BroadcastExchange" not in over_plan
-        assert under.count() == over.count() == 100
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        scanned = scan_lines(spark, str(tmp_path))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+        rows = scanned.collect()
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 20_000 and all(str(r["line_no"]) == r["line"] for r in rows)
+
+
+def test_status_steps_of_one_report(spark, tmp_path):
+    from blotter.plans.offences import status_transitions
+
+    # Made-up versions: a repeated delivery, an unchanged status, a missing status and a report with one version.
+    spark.sql("""SELECT report_id, CAST(updated_at AS timestamp_ntz) AS updated_at, status FROM VALUES
+        (1, '2020-01-01 10:00:00', 'open'), (1, '2020-01-01 10:00:00', 'open'), (1, '2020-01-01 12:00:00', 'open'),
+        (1, '2020-03-01 00:00:00', NULL), (1, '2020-02-01 00:00:00', 'closed'), (2, '2020-01-01 00:00:00', 'open')
+        AS t(report_id, updated_at, status)""").write.parquet(str(tmp_path / "offence_reports.parquet"))
+    got = {tuple(r) for r in status_transitions(spark, str(tmp_path)).collect()}
+    assert got == {("open", "open", 1), ("open", "closed", 1), ("closed", None, 1)}
