@@ -148,8 +148,8 @@ def validate_feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     checked = validated_lines(feed_lines(spark, base_dir))
     outcome = F.when(F.col("reason") == "ok", "clean").otherwise("quarantine").alias("outcome")
-    path = job_dir(spark, "validate_feed_lines", base_dir)
-    checked.select("*", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    path = fresh_dir(spark, "validate_feed_lines")
+    checked.select("*", outcome).write.partitionBy("outcome").parquet(path)
     return spark.read.parquet(path).select("line_id", "feed", "reason")
 
 

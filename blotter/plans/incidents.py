@@ -17,7 +17,7 @@ from blotter.functions.timecols import micros_between
 from blotter.operators.aggregates import count_by, with_share_within
 from blotter.operators.ranking import top_k, top_k_per_group
 from blotter.plans import sqltext as q
-from blotter.session import job_dir
+from blotter.session import fresh_dir
 from blotter.tables import CITY_POPULATION, INCIDENT_REPORTS, read_table
 
 KEY = "incident_id"
@@ -62,9 +62,9 @@ def dedupe_incident_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     One shuffle: the distinct over whole rows (copies share their key); files
     are sorted by incident_id so key lookups skip row groups.
     """
-    path = job_dir(spark, "dedupe_incident_reports", base_dir)
+    path = fresh_dir(spark, "dedupe_incident_reports")
     incidents(spark, base_dir).distinct().sortWithinPartitions(KEY) \
-        .write.mode("overwrite").parquet(path)
+        .write.parquet(path)
     return spark.read.parquet(path)
 
 

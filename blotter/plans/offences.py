@@ -22,7 +22,7 @@ from blotter.operators.aggregates import count_by, with_share, with_share_within
 from blotter.operators.ranking import top_k, top_k_per_group
 from blotter.operators.versions import latest_per_key
 from blotter.plans import sqltext as q
-from blotter.session import job_dir
+from blotter.session import fresh_dir
 from blotter.tables import OFFENCE_REPORTS, read_table
 
 KEY = "report_id"
@@ -104,9 +104,9 @@ TOP_OFFENCE_CATEGORIES_CURRENT_SQL = _top_categories_sql(q.CURRENT_OFFENCES)
 
 def current_offence_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current report table: one row per report, its latest version, stored keyed by report_id."""
-    path = job_dir(spark, "current_offence_reports", base_dir)
+    path = fresh_dir(spark, "current_offence_reports")
     current(reports(spark, base_dir)).repartition(KEY).sortWithinPartitions(KEY) \
-        .write.mode("overwrite").parquet(path)
+        .write.parquet(path)
     return spark.read.parquet(path)
 
 

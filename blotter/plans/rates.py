@@ -19,7 +19,7 @@ from blotter.operators.aggregates import mean_by, sum_count_by, with_share
 from blotter.operators.ranking import sort_by_key, top_k_per_group
 from blotter.operators.versions import first_per_key, newest_first, nulls_last
 from blotter.plans import sqltext as q
-from blotter.session import job_dir
+from blotter.session import fresh_dir, job_dir
 from blotter.tables import AREA_RATES, read_table
 
 RATE_COLUMNS = ("crime_rate", "violent_rate", "property_rate")
@@ -125,9 +125,9 @@ SELECT * FROM (SELECT {q.parse_int('year_text')} AS year, area,
 
 def latest_area_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest release per area and year, stored as a table keyed by area and year."""
-    path = job_dir(spark, "latest_area_rates", base_dir)
+    path = fresh_dir(spark, "latest_area_rates")
     latest_rates(read_table(spark, base_dir, AREA_RATES)) \
-        .repartition("area", "year").write.mode("overwrite").parquet(path)
+        .repartition("area", "year").write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -136,7 +136,7 @@ def write_result_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_headed_result(spark: SparkSession, base_dir: str, repeats: int = 2) -> DataFrame:
     """Top offence categories stored as one CSV file with one header, written ``repeats`` times."""
-    folder = job_dir(spark, "write_headed_result", base_dir)
+    folder = fresh_dir(spark, "write_headed_result")
     top = offences.top_offence_categories(spark, base_dir)
     for _ in range(max(1, repeats)):
         write_headed_csv(top, folder, ["CrimeType", "Occurrence"],

@@ -17,7 +17,7 @@ from blotter.functions.timecols import epoch_micros, micros_between
 from blotter.operators.aggregates import count_by, with_share_within
 from blotter.operators.ranking import top_k
 from blotter.plans import sqltext as q
-from blotter.session import job_dir
+from blotter.session import fresh_dir
 from blotter.tables import SHIFT_INCIDENTS, read_table
 
 KEY = "ccn"
@@ -77,9 +77,9 @@ def dedupe_shift_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     One shuffle: the distinct over whole rows (copies share their key); files
     are sorted by ccn so key lookups skip row groups.
     """
-    path = job_dir(spark, "dedupe_shift_incidents", base_dir)
+    path = fresh_dir(spark, "dedupe_shift_incidents")
     shift_incidents(spark, base_dir).distinct().sortWithinPartitions(KEY) \
-        .write.mode("overwrite").parquet(path)
+        .write.parquet(path)
     return spark.read.parquet(path)
 
 
