@@ -1,4 +1,4 @@
-"""Removing lines that many documents share, small differences included.
+"""Removing repeated lines, small differences included.
 
 Two lines are alike when at most ``edits`` byte edits turn one into the
 other. Such lines have a segment in common if one of them is cut into
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from blotter.llm.linking import link, shared_entries
 from blotter.llm.sealing import seal, unseal
-from blotter.llm.words import byte_class, mix, span_hashes, text_slices, word_spans
+from blotter.llm.words import SPACED, byte_class, mix, span_hashes, text_slices, word_spans
 from blotter.session import checkpointed
 
 NOT_BREAK = byte_class("0A")
@@ -40,6 +40,13 @@ def _line_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return span_hashes(data, starts, ends).view(np.int64)
 
 
+def _word_counts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Words between white space in each of the given lines, which are not empty."""
+    inside = SPACED[data]
+    begun = np.concatenate(([0, 0], np.cumsum(inside[1:] & ~inside[:-1])))  # words that begin before each byte, but for the first byte's
+    return inside[starts] + begun[ends] - begun[starts + 1]
+
+
 def _entries(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> pa.RecordBatch:
     """Index entries (token, item, probe) of distinct lines; ``probe`` marks substrings that are only looked up."""
     keys, first = np.unique(_line_keys(data, starts, ends), return_index=True)
@@ -128,15 +135,15 @@ def _key_filter(items: DataFrame) -> np.ndarray:
 
 
 def line_groups(docs: DataFrame, edits: int = 2, least: int = 40) -> DataFrame:
-    """Every line of at least ``least`` bytes (doc_id, line_no, key) with the group of lines that it is alike to."""
+    """Every line of at least ``least`` bytes (doc_id, line_no, words) with the group of lines that it is alike to."""
     spark = docs.sparkSession
     texts = docs.select(F.col("text").cast("string").alias("text"))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, starts, ends, rows, numbers in _long_lines(batch.column(1), least):
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows + first)), pa.array(numbers), pa.array(_line_keys(data, starts, ends))],
-                                                 ["doc_id", "line_no", "key"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows + first)), pa.array(numbers), pa.array(_word_counts(data, starts, ends)),
+                                                  pa.array(_line_keys(data, starts, ends))], ["doc_id", "line_no", "words", "key"])
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +152,7 @@ def line_groups(docs: DataFrame, edits: int = 2, least: int = 40) -> DataFrame:
                     yield _entries(data, starts, ends, edits)
 
     found = checkpointed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        occurrences, "doc_id long, line_no long, key long"), "lines")
+        occurrences, "doc_id long, line_no long, words long, key long"), "lines")
     shared = checkpointed(shared_entries(texts.mapInArrow(entries, "token long, item long, probe boolean")), "shared-segments")
     sent = spark.sparkContext.broadcast(np.packbits(_key_filter(shared.select("item"))))
 
@@ -169,21 +176,25 @@ def line_groups(docs: DataFrame, edits: int = 2, least: int = 40) -> DataFrame:
         return ~(F.col(f"{x}.probe") & F.col(f"{y}.probe"))
 
     roots = link(shared, allowed, verify)
-    return found.join(roots, found["key"] == roots["node"], "left").select("doc_id", "line_no", "key", F.coalesce("root", "key").alias("group"))
+    return found.join(roots, found["key"] == roots["node"], "left").select("doc_id", "line_no", "words", F.coalesce("root", "key").alias("group"))
 
 
-def remove_shared_lines(docs: DataFrame, edits: int = 2, least: int = 40, documents: int = 10) -> DataFrame:
-    """Cut lines whose group occurs in at least ``documents`` documents, but for its first occurrence.
+def remove_shared_lines(docs: DataFrame, edits: int = 2, least: int = 40, places: int = 10, long_words: int = 50) -> DataFrame:
+    """Cut repeated lines, but for the first occurrence of each group.
 
-    The first occurrence is the one with the smallest doc_id, then line
-    number. Shorter lines and documents without an id are left alone; equal
-    rows are treated alike. A document that loses all its text is dropped:
-    others hold every line of it. Adds ``lines_removed``.
+    Lines of more than ``long_words`` words hardly repeat by chance and are cut
+    from the second place on. Others are cut if their group stands in at least
+    ``places`` places, in one document or in many. The first occurrence is the
+    one with the smallest doc_id, then line number. Lines under ``least`` bytes
+    and documents without an id are left alone; equal rows are treated alike.
+    A document that loses all its text is dropped: others hold every line of
+    it. Adds ``lines_removed``.
     """
     lines = checkpointed(line_groups(docs, edits, least), "line-groups").filter("doc_id IS NOT NULL")
-    per_doc = lines.groupBy("group", "doc_id").agg(F.min("line_no").alias("line_no"))
-    common = per_doc.groupBy("group").agg(F.count("*").alias("docs"), F.min(F.struct("doc_id", "line_no")).alias("first")).filter(F.col("docs") >= documents)
-    removed = lines.join(checkpointed(common.drop("docs"), "common-lines"), "group").filter(
+    found = lines.groupBy("group", "doc_id", "line_no").agg(F.max("words").alias("words"))
+    common = found.groupBy("group").agg(F.count("*").alias("places"), F.max("words").alias("words"), F.min(F.struct("doc_id", "line_no")).alias("first")) \
+        .filter(F.col("places") >= F.when(F.col("words") > long_words, 2).otherwise(places)).select("group", "first")
+    removed = lines.join(checkpointed(common, "common-lines"), "group").filter(
         (F.col("doc_id") != F.col("first.doc_id")) | (F.col("line_no") != F.col("first.line_no")))
     cuts = removed.groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set("line_no").alias("cut_lines"))
     left = F.filter(F.split("text", "\n", -1), lambda line, at: ~F.array_contains("cut_lines", at.cast("long")))

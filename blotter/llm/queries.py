@@ -98,7 +98,7 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_without_shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents after cutting long lines that ten or more of them share, up to two edits."""
+    """Documents after cutting repeated passages, and lines that stand in ten or more places, up to two edits."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return lines.remove_shared_lines(docs).select("doc_id", "lines_removed", "text")
 

@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long lines that ten or more documents share, up to two edits, but for their first occurrence."""
+    """Cut repeated passages, and lines that stand in ten or more places, up to two edits, but for their first occurrence."""
     return _measured(lines.remove_shared_lines(docs), docs)
 
 

@@ -131,6 +131,21 @@ def test_shared_lines_are_cut_but_for_the_first(spark):
     assert all(got[n]["text"] == f"own line {n}" and got[n]["token"] == n for n in range(1, 12)) and 14 not in got
 
 
+@pytest.mark.parametrize("count", [2, 3, 9])
+def test_long_passages_are_cut_from_the_second_place_on(spark, count):
+    passage, short = " ".join(f"word{n}" for n in range(51)), " ".join(f"word{n}" for n in range(50))
+    texts = [f"own line {n}\n{passage}{'.!'[n % 2]}\n{short}" for n in range(count)]
+    got = {r["doc_id"]: r["text"] for r in lines.remove_shared_lines(documents(spark, texts)).collect()}
+    assert got == {0: texts[0]} | {n: f"own line {n}\n{short}" for n in range(1, count)}
+
+
+def test_short_lines_repeated_within_few_documents_are_cut(spark):
+    short = "This short line is repeated many times in two documents."
+    texts = [f"own line {n}\n" + "\n".join([short] * 5) for n in range(2)]
+    got = {r["doc_id"]: r["text"] for r in lines.remove_shared_lines(documents(spark, texts)).collect()}
+    assert got == {0: f"own line 0\n{short}", 1: "own line 1"}
+
+
 def test_index_finds_all_occurrences():
     draw = np.random.default_rng(4)
     text = draw.integers(1, 4, 300)
