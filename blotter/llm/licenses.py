@@ -1,12 +1,16 @@
 """Finding licence notices in documents, with DataFrame functions only.
 
-Every line is compared with short licence notices by the Dice coefficient of
-their word pairs. Two sets of very different size cannot reach the threshold,
-so a line only meets the notices of a fitting size.
+Lines, and runs of neighbouring lines, are compared with licence notices by
+the Dice coefficient of their word pairs, so a notice is found whether or not
+it is wrapped. Most documents are passed over early: one without any of a few
+telling words of the notices shares too few pairs with each of them.
 """
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 #: Notices by SPDX identifier. Each is one line of a licence header or of a README.
@@ -28,34 +32,78 @@ NOTICES = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
 ]
 
+#: Words of ordinary prose, which tell little about a document.
+COMMON = frozenset("a all and any are as at be by for from in is it of on or that the this to under with you work project file use can".split())
+
 
 def normalised_words(text: Column) -> Column:
     """Lower-case words of letters and digits."""
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def word_pairs(words: Column) -> Column:
-    """The distinct pairs of neighbouring words."""
-    return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
-                                       lambda a, b: F.concat_ws(" ", a, b)))
+    """The pairs of neighbouring words, in their order."""
+    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
+                      lambda a, b: F.concat_ws(" ", a, b))
+
+
+def telling_words(wordings: list[str], least: float) -> list[str]:
+    """Words of which every text has one whose Dice coefficient with one of the wordings is ``least`` or more.
+
+    Such a text shares at least least / (2 - least) of the wording's pairs;
+    fewer than that are left without a chosen word.
+    """
+    chosen: set[str] = set()
+    for wording in wordings:
+        words = re.findall(r"[^\W_]+", wording.lower())
+        pairs = set(zip(words, words[1:]))
+        needed = math.ceil(len(pairs) * least / (2 - least) - 1e-9)
+        for word in sorted(set(words), key=lambda w: (w not in chosen, w in COMMON, -len(w), w)):
+            if sum(chosen.isdisjoint(pair) for pair in pairs) < needed:
+                break
+            chosen.add(word)
+    return sorted(chosen)
 
 
 def scan_licences(docs: DataFrame, least: float = 0.8, notices: list[tuple[str, str]] | None = None) -> DataFrame:
-    """(doc_id, line_no, licence, dice) of every line that resembles a notice; line numbers start at 0.
+    """(doc_id, line_no, licence, dice) of every line or run of lines that resembles a notice; line numbers start at 0.
 
-    A line gets its most similar notice; equal ones are ordered by name. Texts
-    without lines of two words (null, empty) give no rows; repeated rows give
-    repeated results.
+    ``line_no`` is the first line of a run. A run has at most (2 - least) /
+    least times the words of the notice. It gets its most similar notice; equal
+    ones are ordered by name. Of overlapping runs the one that shares the most
+    pairs with its notice counts. Texts without two words (null, empty) give no
+    rows; repeated rows give repeated results.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame([(k, *n) for k, n in enumerate(notices or NOTICES)], "notice int, licence string, wording string") \
-        .withColumn("notice_pairs", word_pairs(normalised_words(F.col("wording")))).withColumn("notice_size", F.size("notice_pairs"))
-    low, high = F.ceil(F.col("notice_size") * least / (2 - least)), F.floor(F.col("notice_size") * (2 - least) / least)
-    by_size = known.withColumn("pair_count", F.explode(F.sequence(low.cast("int"), high.cast("int")))).drop("wording")  # a few rows per notice
-    lines = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n", -1)).alias("line_no", "line"))
-    words = lines.withColumn("words", normalised_words(F.col("line"))).drop("line").filter(F.size("words") >= 2)
-    paired = words.withColumn("pairs", word_pairs(F.col("words"))).drop("words").withColumn("pair_count", F.size("pairs"))
-    shared = F.size(F.array_intersect("pairs", "notice_pairs"))
-    met = paired.join(F.broadcast(by_size), "pair_count").withColumn("dice", 2 * shared / (F.col("pair_count") + F.col("notice_size"))).filter(F.col("dice") >= least)
-    best = met.groupBy("row", "doc_id", "line_no").agg(F.min(F.struct((-F.col("dice")).alias("less"), "licence")).alias("best"))
-    return best.select("doc_id", "line_no", "best.licence", (-F.col("best.less")).alias("dice"))
+    notices = notices or NOTICES
+    known = docs.sparkSession.createDataFrame(notices, "licence string, wording string").withColumn("notice_words", normalised_words(F.col("wording"))) \
+        .withColumn("notice_pairs", F.array_distinct(word_pairs(F.col("notice_words")))).withColumn("notice_size", F.size("notice_pairs")) \
+        .withColumn("needed", F.ceil(F.col("notice_size") * least / (2 - least) - 1e-9)) \
+        .withColumn("most_words", F.floor(F.size("notice_words") * (2 - least) / least).cast("int")).drop("wording", "notice_words").filter("notice_size > 0")
+    text = F.col("text").cast("string")
+    telling = F.array(*map(F.lit, telling_words([wording for _, wording in notices], least)))
+    held = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text")).filter(F.arrays_overlap(normalised_words(text), telling))
+
+    by_line = held.select("row", "doc_id", F.transform(F.split("text", "\n", -1), normalised_words).alias("lines"))
+    words = by_line.select("row", "doc_id", F.flatten("lines").alias("words"),
+                           F.flatten(F.transform("lines", lambda line, at: F.transform(line, lambda _: at))).alias("line_of"))
+    # Where each line that has words begins, and the end of the last one.
+    bounds = F.filter(F.sequence(F.lit(0), F.size("words")), lambda at: (at == 0) | (at == F.size("words")) | (F.get("line_of", at) != F.get("line_of", at - 1)))
+    paired = words.withColumn("bounds", bounds).withColumn("pairs", word_pairs(F.col("words"))).drop("words")
+    met = paired.join(F.broadcast(known), F.size(F.array_intersect("pairs", "notice_pairs")) >= F.col("needed"))
+
+    begun = met.select("*", F.posexplode(F.slice("bounds", 1, F.size("bounds") - 1)).alias("at", "begin"))
+    reach = F.greatest(F.col("begin") + F.col("most_words"), F.get("bounds", F.col("at") + 1))
+    windows = begun.withColumn("reach", reach).select(
+        "row", "doc_id", "licence", "notice_pairs", "notice_size", "needed", "begin", F.get("line_of", "begin").alias("line_no"),
+        F.filter("bounds", lambda end: (end > F.col("begin")) & (end <= F.col("reach"))).alias("ends"),
+        F.slice("pairs", F.col("begin") + 1, F.col("reach") - F.col("begin") - 1).alias("window")).filter(
+        F.size(F.array_intersect("window", "notice_pairs")) >= F.col("needed"))
+    runs = windows.select("*", F.explode("ends").alias("end")).withColumn("run", F.array_distinct(F.slice("window", 1, F.col("end") - F.col("begin") - 1))) \
+        .withColumn("shared", F.size(F.array_intersect("run", "notice_pairs"))) \
+        .withColumn("dice", 2 * F.col("shared") / (F.size("run") + F.col("notice_size"))).filter(F.col("dice") >= least)
+    named = runs.groupBy("row", "doc_id", "line_no", "begin", "end").agg(F.min(F.struct((-F.col("dice")).alias("less"), "licence", "shared")).alias("best"))
+    ranked = named.select("row", "doc_id", F.struct((-F.col("best.shared")).alias("fewer"), "best.less", "begin", "end", "line_no", "best.licence").alias("run")) \
+        .groupBy("row", "doc_id").agg(F.array_sort(F.collect_list("run")).alias("runs"))
+    apart = F.aggregate("runs", F.slice("runs", 1, 0), lambda kept, run: F.when(
+        F.exists(kept, lambda other: (other["begin"] < run["end"]) & (run["begin"] < other["end"])), kept).otherwise(F.concat(kept, F.array(run))))
+    return ranked.select("doc_id", F.explode(apart).alias("run")).select("doc_id", "run.line_no", "run.licence", (-F.col("run.less")).alias("dice"))

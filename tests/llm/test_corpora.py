@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -191,6 +192,14 @@ def test_licence_lines_are_named(spark):
     assert [tuple(r)[:3] for r in licenses.scan_licences(docs).collect()] == [(0, 1, "MIT")]
 
 
+@pytest.mark.parametrize("licence, opening", [("MIT", "Permission is hereby granted"), ("BSD-3-Clause", "Redistribution and use")])
+def test_wrapped_notices_are_found(spark, licence, opening):
+    wording = next(w for name, w in licenses.NOTICES if name == licence and w.startswith(opening))
+    comment = "\n".join(f" * {line}" for line in textwrap.wrap(wording, 60))
+    docs = documents(spark, [f"/*\n * Parser of tables\n *\n{comment}\n */\nimport tables", f"Intro\n\n{wording}"])
+    assert sorted(tuple(r) for r in licenses.scan_licences(docs).collect()) == [(0, 3, licence, 1.0), (1, 2, licence, 1.0)]
+
+
 def test_preferences_share_their_prompt(spark):
     turns = [("p", side, k, role, text) for side, answer in (("chosen", "yes"), ("rejected", "no"))
              for k, (role, text) in enumerate([("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", answer)])]
