@@ -200,6 +200,22 @@ def test_wrapped_notices_are_found(spark, licence, opening):
     assert sorted(tuple(r) for r in licenses.scan_licences(docs).collect()) == [(0, 3, licence, 1.0), (1, 2, licence, 1.0)]
 
 
+def test_common_licences_are_told_apart(spark):
+    wanted = {
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Released under the ISC license": "ISC", "Licensed under the BSD 2-Clause License": "BSD-2-Clause", "SPDX-License-Identifier: AGPL-3.0-only": "AGPL-3.0-only",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0-only",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0-only"}
+    got = {r["doc_id"]: r["licence"] for r in licenses.scan_licences(documents(spark, list(wanted))).collect()}
+    assert got == dict(enumerate(wanted.values()))
+
+
+def test_every_notice_finds_its_licence(spark):
+    texts = ["\n".join(textwrap.wrap(wording, 70)) for _, wording in licenses.NOTICES]
+    got = [(r["doc_id"], r["licence"], r["dice"]) for r in licenses.scan_licences(documents(spark, texts)).collect()]
+    assert sorted(got) == [(n, licence, 1.0) for n, (licence, _) in enumerate(licenses.NOTICES)]
+
+
 def test_preferences_share_their_prompt(spark):
     turns = [("p", side, k, role, text) for side, answer in (("chosen", "yes"), ("rejected", "no"))
              for k, (role, text) in enumerate([("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", answer)])]
