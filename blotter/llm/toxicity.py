@@ -106,8 +106,17 @@ class Scanner:
         return (0.25 if quoted else 1.0) * (0.5 if not REPORTING.isdisjoint(before[-3:]) else 1.0)
 
 
+def sample(rows: DataFrame, count: int) -> DataFrame:
+    """About ``count`` of the rows, chosen by a hash of all their columns, so that every run draws the same ones."""
+    share = min(1.0, count / max(rows.count(), 1))
+    return rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
 def fit(labelled: DataFrame, sample_rows: int = 20_000) -> Model:
-    """Learn the lexicon from all rows (text, toxic 0/1) and the regression from about ``sample_rows`` of them, chosen by their text."""
+    """Learn the lexicon from all rows (text, toxic 0/1) and the regression from about ``sample_rows`` of them.
+
+    With a ``doc_id`` column, copies of a text are drawn independently.
+    """
     terms, weights = learn_terms(labelled)
     sent = labelled.sparkSession.sparkContext.broadcast((terms, weights))
 
@@ -118,9 +127,7 @@ def fit(labelled: DataFrame, sample_rows: int = 20_000) -> Model:
             values = np.array(rows, float).reshape(-1, len(FEATURES))
             yield pa.RecordBatch.from_arrays([*(pa.array(v) for v in values.T), batch.column(1).cast(pa.float64())], [*FEATURES, "toxic"])
 
-    share = min(1.0, sample_rows / max(labelled.count(), 1))
-    drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    table = drawn.select(F.col("text").cast("string"), F.col("toxic").cast("double")).mapInArrow(
+    table = sample(labelled, sample_rows).select(F.col("text").cast("string"), F.col("toxic").cast("double")).mapInArrow(
         measure, ", ".join(f"{name} double" for name in (*FEATURES, "toxic"))).toPandas().to_numpy()
     return Model(terms, weights, *_regression(table[:, :-1], table[:, -1]))
 
@@ -163,7 +170,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", keep_text: bool
 
 
 def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and label of the labelled documents; of several labels for one id the highest counts."""
+    """Id, text and label of the labelled documents; of several labels for one id the highest counts."""
     known = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("labelled_id")).agg(F.max("toxic").cast("int").alias("toxic"))
     known = broadcast_if_small(checkpointed(known, "labels"))
-    return docs.join(known, docs["doc_id"] == known["labelled_id"]).select(docs["text"], known["toxic"])
+    return docs.join(known, docs["doc_id"] == known["labelled_id"]).select(docs["doc_id"], docs["text"], known["toxic"])

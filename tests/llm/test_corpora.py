@@ -187,6 +187,14 @@ def test_toxicity_ranks_held_out_documents(spark):
     assert min(r["toxicity"] for r in scored if r["toxic"]) > 0.7 > max(r["toxicity"] for r in scored if not r["toxic"])
 
 
+def test_sample_keeps_its_size_when_texts_repeat(spark):
+    docs = documents(spark, ["same text"] * 2000 + [None] * 2000 + [f"text {n}" for n in range(2000)])
+    labels = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit(1).alias("toxic"))
+    drawn = toxicity.sample(toxicity.with_labels(docs, labels), 600)
+    got = {r["kind"]: r["count"] for r in drawn.groupBy(F.when(F.col("text").isNull(), "null").when(F.col("text") == "same text", "same").otherwise("own").alias("kind")).count().collect()}
+    assert set(got) == {"null", "same", "own"} and all(130 < n < 270 for n in got.values())
+
+
 def test_licence_lines_are_named(spark):
     docs = documents(spark, ["Intro\nreleased under the  MIT license", "This is no licence at all.", None, ""])
     assert [tuple(r)[:3] for r in licenses.scan_licences(docs).collect()] == [(0, 1, "MIT")]
