@@ -29,7 +29,6 @@ QUOTES = frozenset("\"“”«»„")
 REPORTING = frozenset("said says quote quoted quotes wrote called term word phrase".split())
 WINDOW = 6
 STEM_LETTERS = range(4, 8)
-MOST_TERMS = 2000
 REMEMBERED = 500_000
 FEATURES = ("weight", "nearby", "terms", "density")
 
@@ -63,12 +62,16 @@ def term_counts(labelled: DataFrame) -> DataFrame:
 
 
 def learn_terms(labelled: DataFrame) -> tuple[list[str], list[float]]:
-    """The lexicon: terms at least ten times as frequent in toxic documents, at most ``MOST_TERMS``."""
+    """The lexicon: terms at least ten times as frequent in toxic documents.
+
+    Each occurs in a fixed share of the toxic documents, so their number does
+    not grow with the input. Terms with a listed beginning are left out.
+    """
     sizes = labelled.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     toxic, clean = sizes[0] + 1.0, sizes[1] + 1.0
     weight = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)
     rows = term_counts(labelled).withColumn("weight", weight).filter((F.col("toxic") >= max(3, int(0.004 * toxic))) & (F.col("weight") > 2.3) & (
-        F.col("toxic") > 4 * F.col("clean"))).orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), "term").limit(MOST_TERMS).collect()
+        F.col("toxic") > 4 * F.col("clean"))).collect()
     kept: dict[str, float] = {}
     for row in sorted(rows, key=lambda r: (len(r["term"].rstrip("*")), not r["term"].endswith("*"), r["term"])):
         if not any(row["term"].rstrip("*")[:n] + "*" in kept for n in STEM_LETTERS):

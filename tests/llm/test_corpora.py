@@ -1,6 +1,7 @@
 """Corpus operations against brute force, round trips and held-out labels. All texts are made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -187,6 +188,13 @@ def test_toxicity_ranks_held_out_documents(spark):
     assert min(r["toxicity"] for r in scored if r["toxic"]) > 0.7 > max(r["toxicity"] for r in scored if not r["toxic"])
 
 
+def test_lexicon_holds_every_qualifying_term(spark):
+    words = ["".join(letters) for letters in itertools.islice(itertools.product("abcdefghij", repeat=4), 2500)]
+    rows = [(" ".join(words[n % 50:: 50]), 1) for n in range(300)] + [("sun rain wind", 0)] * 300
+    terms, _ = toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    assert sorted(terms) == [f"{word}*" for word in words]
+
+
 def test_sample_keeps_its_size_when_texts_repeat(spark):
     docs = documents(spark, ["same text"] * 2000 + [None] * 2000 + [f"text {n}" for n in range(2000)])
     labels = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit(1).alias("toxic"))
