@@ -128,6 +128,11 @@ def word_pairs(words: Column) -> Column:
                       lambda a, b: F.concat_ws(" ", a, b))
 
 
+def _wording_pairs(wording: str) -> list[tuple[str, str]]:
+    words = re.findall(r"[^\W_]+", wording.lower())
+    return list(zip(words, words[1:]))
+
+
 def telling_words(wordings: list[str], least: float) -> list[str]:
     """Words of which every text has one whose Dice coefficient with one of the wordings is ``least`` or more.
 
@@ -136,10 +141,9 @@ def telling_words(wordings: list[str], least: float) -> list[str]:
     """
     chosen: set[str] = set()
     for wording in wordings:
-        words = re.findall(r"[^\W_]+", wording.lower())
-        pairs = set(zip(words, words[1:]))
+        pairs = set(_wording_pairs(wording))
         needed = math.ceil(len(pairs) * least / (2 - least) - 1e-9)
-        for word in sorted(set(words), key=lambda w: (w not in chosen, w in COMMON, -len(w), w)):
+        for word in sorted({word for pair in pairs for word in pair}, key=lambda w: (w not in chosen, w in COMMON, -len(w), w)):
             if sum(chosen.isdisjoint(pair) for pair in pairs) < needed:
                 break
             chosen.add(word)
@@ -170,15 +174,24 @@ def scan_licences(docs: DataFrame, least: float = 0.8, notices: list[tuple[str,
     # Where each line that has words begins, and the end of the last one.
     bounds = F.filter(F.sequence(F.lit(0), F.size("words")), lambda at: (at == 0) | (at == F.size("words")) | (F.get("line_of", at) != F.get("line_of", at - 1)))
     paired = words.withColumn("bounds", bounds).withColumn("pairs", word_pairs(F.col("words"))).drop("words")
-    met = paired.join(F.broadcast(known), F.size(F.array_intersect("pairs", "notice_pairs")) >= F.col("needed"))
-
-    begun = met.select("*", F.posexplode(F.slice("bounds", 1, F.size("bounds") - 1)).alias("at", "begin"))
-    reach = F.greatest(F.col("begin") + F.col("most_words"), F.get("bounds", F.col("at") + 1))
-    windows = begun.withColumn("reach", reach).select(
-        "row", "doc_id", "licence", "notice_pairs", "notice_size", "needed", "begin", F.get("line_of", "begin").alias("line_no"),
-        F.filter("bounds", lambda end: (end > F.col("begin")) & (end <= F.col("reach"))).alias("ends"),
-        F.slice("pairs", F.col("begin") + 1, F.col("reach") - F.col("begin") - 1).alias("window")).filter(
-        F.size(F.array_intersect("window", "notice_pairs")) >= F.col("needed"))
+    # A document is compared with each notice by the few pairs that it shares with any of them.
+    every = sorted({" ".join(pair) for _, wording in notices for pair in _wording_pairs(wording)})
+    reduced = paired.withColumn("known_pairs", F.array_intersect("pairs", F.split(F.lit("\n".join(every)), "\n")))
+    met = reduced.join(F.broadcast(known), F.size(F.array_intersect("known_pairs", "notice_pairs")) >= F.col("needed"))
+
+    def window(at: Column) -> Column:
+        begin = F.get("bounds", at)
+        reach = F.greatest(begin + F.col("most_words"), F.get("bounds", at + 1))
+        return F.struct(begin.alias("begin"), reach.alias("reach"), F.slice("pairs", begin + 1, reach - begin - 1).alias("window"))
+
+    # Only windows with enough pairs leave the document's row, which may be large.
+    opened = F.filter(F.transform(F.sequence(F.lit(0), F.size("bounds") - 2), window),
+                      lambda w: F.size(F.array_intersect(w["window"], F.col("notice_pairs"))) >= F.col("needed"))
+    placed = F.transform(opened, lambda w: F.struct(
+        w["begin"].alias("begin"), w["window"].alias("window"), F.get("line_of", w["begin"]).alias("line_no"),
+        F.filter("bounds", lambda end: (end > w["begin"]) & (end <= w["reach"])).alias("ends")))
+    windows = met.select("row", "doc_id", "licence", "notice_pairs", "notice_size", F.explode(placed).alias("w")).select(
+        "row", "doc_id", "licence", "notice_pairs", "notice_size", "w.*")
     runs = windows.select("*", F.explode("ends").alias("end")).withColumn("run", F.array_distinct(F.slice("window", 1, F.col("end") - F.col("begin") - 1))) \
         .withColumn("shared", F.size(F.array_intersect("run", "notice_pairs"))) \
         .withColumn("dice", 2 * F.col("shared") / (F.size("run") + F.col("notice_size"))).filter(F.col("dice") >= least)
