@@ -19,7 +19,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 PLAN_MODULES = ("rates", "offences", "incidents", "shifts", "feeds", "reports", "estimates", "patterns",
-                "merges", "streams")
+                "merges", "streams", "history", "weekly", "near_repeats", "keywords", "combined")
 
 
 def resolve(name: str):

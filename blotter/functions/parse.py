@@ -77,3 +77,17 @@ def valid_slash_date(c: Column | str) -> Column:
     head = F.substring(_col(c), 1, 10)
     return F.when(head.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"),
                   F.try_to_date(head, "yyyy/MM/dd"))
+
+
+# Date layouts of the feeds, each with the pattern its text must match exactly.
+DATE_LAYOUTS = {
+    "yyyy/MM/dd": r"\A[0-9]{4}/[0-9]{2}/[0-9]{2}\z",
+    "yyyy-MM-dd": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "MM/dd/yyyy": r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z",
+}
+
+
+def strict_date(c: Column | str) -> Column:
+    """A valid calendar date written exactly in one of the feeds' layouts, else NULL."""
+    c = _col(c)
+    return F.coalesce(*[F.when(c.rlike(pattern), F.try_to_date(c, layout)) for layout, pattern in DATE_LAYOUTS.items()])

@@ -34,6 +34,7 @@ from blotter.operators.filters import filter_min_fields, filter_year_optional
 from blotter.operators.ranking import sort_by_key, top_k
 from blotter.plans import sqltext as q
 from blotter.session import fresh_dir, job_dir
+from blotter.sources.delimited import select_fields
 from blotter.sources.sinks import read_headed_csv, write_headed_csv
 from blotter.tables import REPORT_LINES, read_table
 
@@ -251,40 +252,60 @@ def top_offence_categories_quoted(spark: SparkSession, base_dir: str, years: tup
 
 # ---------------------------------------------------------------- whole report jobs over feed lines
 
-def _split(lines: DataFrame, spec: Feed) -> DataFrame:
-    """Raw lines split at every comma, short lines dropped."""
-    return filter_min_fields(lines.select(split_plain("line").alias("t")), "t", spec.min_fields)
+def report_fields(spec: Feed) -> dict[str, int]:
+    """The positions of the fields a feed's report needs: date_text, label and, for rates, rate_text."""
+    fields = {"date_text": spec.date_field, "label": spec.label_field}
+    return fields if spec.rate_field is None else fields | {"rate_text": spec.rate_field}
 
 
-def rate_means_from_lines(lines: DataFrame, years: tuple[int, int] = (2017, 2021)) -> DataFrame:
-    """Mean rate per year from rates-feed lines (field 0 year, field 2 rate), every line counted."""
-    rows = _split(lines, FEEDS["rates"]).select(parse_int(field(F.col("t"), 0)).alias("year"),
-                                                parse_decimal(field(F.col("t"), 2)).alias("rate")) \
+def _fields(lines: DataFrame, feed: str) -> DataFrame:
+    """A feed's report fields from raw lines split at every comma, short lines dropped."""
+    spec = FEEDS[feed]
+    split = filter_min_fields(lines.select(split_plain("line").alias("t")), "t", spec.min_fields)
+    return select_fields(split, "t", report_fields(spec))
+
+
+def rate_means(rows: DataFrame, years: tuple[int, int] = (2017, 2021)) -> DataFrame:
+    """Mean rate per year from the rates feed's fields, every readable row counted."""
+    typed = rows.select(parse_int("date_text").alias("year"), parse_decimal("rate_text").alias("rate")) \
         .where(F.col("year").between(*years) & F.col("rate").isNotNull())
-    return sort_by_key(mean_by(rows, "year", "rate", "mean_rate"), "year")
+    return sort_by_key(mean_by(typed, "year", "rate", "mean_rate"), "year")
+
+
+def top_categories(rows: DataFrame, years: tuple[int, int] = (2017, 2022), k: int = 5,
+                   rules=DEFAULT_RULES) -> DataFrame:
+    """The k most frequent categories among the offences feed's rows dated in the year range."""
+    dated = rows.where(year_before("date_text", "/").between(*years)).select(classify("label", rules).alias("category"))
+    return top_k(count_by(dated, "category", "occurrences"), "occurrences", "category", k)
+
+
+def top_places(rows: DataFrame, years: tuple[int, int] = (2020, 2022), k: int = 5) -> DataFrame:
+    """The k trimmed cities with the most rows of the places feed starting in the year range."""
+    dated = rows.where(year_third_slash_part("date_text").between(*years)).select(trim_control("label").alias("city"))
+    return top_k(count_by(dated, "city", "occurrences"), "occurrences", "city", k)
+
+
+def top_periods(rows: DataFrame, year: int | None = None, k: int = 5) -> DataFrame:
+    """The k most frequent verbatim shift labels of the periods feed, optionally of one year."""
+    kept = filter_year_optional(rows, year_before("date_text", "-"), year).select(F.col("label").alias("period"))
+    return top_k(count_by(kept, "period", "occurrences"), "occurrences", "period", k)
+
+
+def rate_means_from_lines(lines: DataFrame, years: tuple[int, int] = (2017, 2021)) -> DataFrame:
+    return rate_means(_fields(lines, "rates"), years)
 
 
 def top_categories_from_lines(lines: DataFrame, years: tuple[int, int] = (2017, 2022), k: int = 5,
                               rules=DEFAULT_RULES) -> DataFrame:
-    """The k most frequent categories of offences-feed lines dated in the year range."""
-    rows = _split(lines, FEEDS["offences"]).where(year_before(field(F.col("t"), 6), "/").between(*years)) \
-        .select(classify(field(F.col("t"), 1), rules).alias("category"))
-    return top_k(count_by(rows, "category", "occurrences"), "occurrences", "category", k)
+    return top_categories(_fields(lines, "offences"), years, k, rules)
 
 
 def top_cities_from_lines(lines: DataFrame, years: tuple[int, int] = (2020, 2022), k: int = 5) -> DataFrame:
-    """The k trimmed cities with the most places-feed lines starting in the year range."""
-    rows = _split(lines, FEEDS["places"]).where(year_third_slash_part(field(F.col("t"), 3)).between(*years)) \
-        .select(trim_control(field(F.col("t"), 9)).alias("city"))
-    return top_k(count_by(rows, "city", "occurrences"), "occurrences", "city", k)
+    return top_places(_fields(lines, "places"), years, k)
 
 
 def top_periods_from_lines(lines: DataFrame, year: int | None = None, k: int = 5) -> DataFrame:
-    """The k most frequent verbatim shift labels of periods-feed lines, optionally of one year."""
-    split = _split(lines, FEEDS["periods"])
-    kept = filter_year_optional(split, year_before(field(F.col("t"), 4), "-"), year)
-    rows = kept.select(field(F.col("t"), 5).alias("period"))
-    return top_k(count_by(rows, "period", "occurrences"), "occurrences", "period", k)
+    return top_periods(_fields(lines, "periods"), year, k)
 
 
 def _store(df: DataFrame, out_dir: str, header: list[str], order: list[Column], numeric: list[str],

@@ -17,6 +17,7 @@ how many daily batches each merge (one table version) applies.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from blotter.operators.versions import newest_first
 from blotter.plans.offences import KEY, UPDATED, reports
 from blotter.session import job_dir
+from blotter.sources import fs
 from blotter.sources.store import KeyedTable
+from blotter.tables import OFFENCE_REPORTS, table_path
 
 
 def batch_dates(df: DataFrame) -> dict[dt.date, int]:
@@ -63,7 +66,24 @@ def apply_daily_batches(spark: SparkSession, deliveries: DataFrame, out_dir: str
     return table.read()
 
 
+def table_folder(spark: SparkSession, out_dir: str, inputs: list[str]) -> str:
+    """The folder of the stored table that belongs to these input files.
+
+    The table goes on while every file it was built from is still there
+    unchanged. When one is gone or rewritten, its rows may be in the table
+    and nowhere else, so a new table is started. The files are recorded
+    before any of their rows are merged.
+    """
+    record = f"{out_dir}/_inputs"
+    folder, *known = (fs.read_text(spark, record) or "").splitlines() or [""]
+    if not folder or not set(known) <= set(inputs):
+        folder = f"table-{uuid.uuid4().hex[:16]}"
+    fs.touch(spark, record, "\n".join([folder, *inputs]))
+    return f"{out_dir}/{folder}"
+
+
 def merge_offence_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current report table built by applying daily delivery batches, resumable."""
     out = job_dir(spark, "merge_offence_batches", base_dir)
-    return apply_daily_batches(spark, reports(spark, base_dir), out)
+    inputs = fs.file_versions(spark, [table_path(base_dir, OFFENCE_REPORTS)])
+    return apply_daily_batches(spark, reports(spark, base_dir), table_folder(spark, out, inputs))

@@ -57,10 +57,14 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return fs.exists(spark, folder + "/_SUCCESS")
 
 
+def store_result(result: DataFrame, report: Report, folder: str, mode: str) -> None:
+    """Store a report's result as one headed CSV file in ``folder``, in the report's order."""
+    write_headed_csv(result, folder, list(report.header), _file_order(report), mode=mode)
+
+
 def store_report(spark: SparkSession, base_dir: str, report: Report, folder: str) -> None:
     """Compute one report and store it as one headed CSV file in ``folder``, replacing any partial output."""
-    result = report.build(spark, base_dir)
-    write_headed_csv(result, folder, list(report.header), _file_order(report), mode="overwrite")
+    store_result(report.build(spark, base_dir), report, folder, mode="overwrite")
 
 
 def read_stored_report(spark: SparkSession, report: Report, folder: str) -> DataFrame:
@@ -154,13 +158,19 @@ def _ranked_sql(sql: str, label: str, value: str, name: str, value_type: str) ->
             f"AS position, {label} AS label, CAST({value} AS {value_type}) AS {{value}} FROM ({sql})")
 
 
-RUN_ALL_REPORTS_SQL = "\nUNION ALL\n".join([
-    f"SELECT 'rates' AS report, CAST(row_number() OVER (ORDER BY year) AS INTEGER) AS position, "
-    f"CAST(year AS VARCHAR) AS label, mean_rate AS value FROM ({rates.YEARLY_MEAN_RATE_SQL})",
-    _ranked_sql(offences.TOP_OFFENCE_CATEGORIES_SQL, "category", "occurrences", "offences", "DOUBLE"),
-    _ranked_sql(incidents.TOP_CITIES_SQL, "city", "occurrences", "cities", "DOUBLE"),
-    _ranked_sql(shifts.TOP_DAY_PERIODS_SQL, "period", "occurrences", "periods", "DOUBLE"),
-]).format(kind="report", value="value")
+def stored_reports_sql(means: str, categories: str, cities: str, periods: str) -> str:
+    """The rows of four stored reports, given the SQL of each."""
+    return "\nUNION ALL\n".join([
+        f"SELECT 'rates' AS report, CAST(row_number() OVER (ORDER BY year) AS INTEGER) AS position, "
+        f"CAST(year AS VARCHAR) AS label, mean_rate AS value FROM ({means})",
+        _ranked_sql(categories, "category", "occurrences", "offences", "DOUBLE").format(kind="report", value="value"),
+        _ranked_sql(cities, "city", "occurrences", "cities", "DOUBLE").format(kind="report", value="value"),
+        _ranked_sql(periods, "period", "occurrences", "periods", "DOUBLE").format(kind="report", value="value"),
+    ])
+
+
+RUN_ALL_REPORTS_SQL = stored_reports_sql(rates.YEARLY_MEAN_RATE_SQL, offences.TOP_OFFENCE_CATEGORIES_SQL,
+                                         incidents.TOP_CITIES_SQL, shifts.TOP_DAY_PERIODS_SQL)
 
 RANKED_BAR_SERIES_SQL = "\nUNION ALL\n".join([
     _ranked_sql(offences.TOP_OFFENCE_CATEGORIES_SQL, "category", "occurrences", "offences", "BIGINT"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.fields import csv_field, field, split_csv, split_plain
-from blotter.sources.lines import scan_lines
+from blotter.sources.lines import read_lines, scan_lines
 
 
 def select_fields(df: DataFrame, tokens: str, fields: Mapping[str, int], keep: tuple[str, ...] = ()) -> DataFrame:
@@ -32,15 +32,19 @@ def split_lines(lines: DataFrame, line: str = "line", sep: str = ",", quoted: bo
 
 
 def scan_delimited(spark: SparkSession, path: str, fields: Mapping[str, int], sep: str = ",",
-                   quoted: bool = False) -> DataFrame:
+                   quoted: bool = False, numbered: bool = True) -> DataFrame:
     """Read delimited text files into named fields, with field_count, file_name and line_no.
 
+    Without ``numbered`` the last two are left out, which saves storing the
+    lines to number them.
+
     With ``quoted`` the enclosing quotes are removed and empty fields are
     NULL; without it fields are verbatim and empty fields are ''.
     """
-    split = split_lines(scan_lines(spark, path), "line", sep, quoted) \
+    lines = scan_lines(spark, path) if numbered else read_lines(spark, path)
+    split = split_lines(lines, "line", sep, quoted) \
         .withColumn("field_count", F.size("tokens"))
-    keep = ("file_name", "line_no", "field_count")
+    keep = ("file_name", "line_no", "field_count") if numbered else ("field_count",)
     if quoted:
         return split.select(*keep, *[csv_field(F.col("tokens"), i).alias(name) for name, i in fields.items()])
     return select_fields(split, "tokens", fields, keep)

@@ -18,6 +18,14 @@ from blotter.functions.fields import strip_one_cr
 from blotter.session import checkpointed
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of every file under ``path`` (column ``line``), without their places: one pass, nothing stored.
+
+    Line breaks are those of ``scan_lines``.
+    """
+    return spark.read.option("lineSep", "\n").text(path).select(strip_one_cr("value").alias("line"))
+
+
 def scan_lines(spark: SparkSession, path: str, path_glob: str | None = None) -> DataFrame:
     """One row per line of every file under ``path``: file_name, line_no, line.
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from blotter.functions.fields import split_csv, strip_one_cr, unquote
 from blotter.plans import merges, streams
 from blotter.plans.incidents import start_time
+from blotter.session import job_dir
+from blotter.sources import fs
 
 
 @pytest.fixture()
@@ -51,3 +53,17 @@ def test_rows_added_to_an_applied_date_are_merged(spark, scratch):
 
     assert merges.apply_daily_batches(spark, delivered(1), f"{scratch}/t").count() == 1
     assert merges.apply_daily_batches(spark, delivered(1, 2, 3), f"{scratch}/t").count() == 3
+
+
+def test_replaced_deliveries_leave_nothing_behind(spark, scratch):
+    """The same dates with as many rows, but other reports; then a file more of them."""
+    def deliver(mode, *ids):
+        spark.createDataFrame([(n, dt.datetime(2020, 1, 1, 5)) for n in ids], "report_id long, updated_at timestamp_ntz") \
+            .coalesce(1).write.mode(mode).parquet(f"{scratch}/offence_reports.parquet")
+        return sorted(r.report_id for r in merges.merge_offence_batches(spark, scratch).collect())
+
+    assert deliver("overwrite", 1, 2, 3) == [1, 2, 3]
+    assert deliver("overwrite", 4, 5, 6) == [4, 5, 6]
+    before = fs.list_names(spark, job_dir(spark, "merge_offence_batches", scratch))
+    assert deliver("append", 7) == [4, 5, 6, 7]
+    assert fs.list_names(spark, job_dir(spark, "merge_offence_batches", scratch)) == before
