@@ -13,4 +13,7 @@ conversations; ``queries`` applies them to the stored tables.
 * ``idfiles``      - compressed files of token ids
 * ``exact``        - removal of identical texts against earlier deliveries
 * ``contamination`` - benchmark passages inside documents
+* ``privacy``      - personal data found and masked, loosely written too
+* ``repeats``      - stretches that repeat a sequence of words
+* ``negatives``    - hard negatives for contrastive training
 """

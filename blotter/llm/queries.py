@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from blotter.llm import contamination, exact, idfiles, jaccard, licenses, lines, packing, toxicity, warc
+from blotter.llm import contamination, exact, idfiles, jaccard, licenses, lines, packing, privacy, toxicity, warc
 from blotter.session import checkpointed, fresh_dir
 from blotter.tables import read_table
 
@@ -120,3 +120,18 @@ def _held_out(doc_id: Column) -> Column:
 def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines of documents that resemble a licence notice."""
     return licenses.scan_licences(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def private_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds personal data: plain formats counted and digested, and all spans."""
+    docs = read_table(spark, sf_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    found = privacy.redact(docs, privacy.fit(docs), keep_text=False)
+
+    def of_kind(kind: str):
+        return lambda span: span["kind"] == kind
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("plain_spans", of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("plain_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -48,10 +48,10 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
+@lru_cache(maxsize=2)
+def _byte_values(fold_case: bool) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=U64))
-    return values[_LOWER]
+    return values[_LOWER] if fold_case else values
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -98,14 +98,14 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tup
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span, blind to the case of A-Z; needs one pass over ``data``."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """A 64-bit hash of each byte span, blind to the case of A-Z unless told otherwise; needs one pass over ``data``."""
     if not len(starts):
         return np.zeros(0, U64)
     size = 1 << max(16, int(len(data)).bit_length())
     powers, inverse = _powers(size) if size <= 1 << 21 else _powers.__wrapped__(size)
     sums = np.zeros(len(data) + 1, U64)
-    np.cumsum(_byte_values()[data] * powers[: len(data)], out=sums[1:])
+    np.cumsum(_byte_values(fold_case)[data] * powers[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(U64))
 
 
