@@ -33,7 +33,8 @@ from blotter.session import checkpointed
 COMMON_NGRAMS, COMMON_SETS = 1_000_000, 6
 #: Cost of scanning a single n-gram's entry, in rows written for a pair.
 SCAN_COST = 4.0
-REMEMBERED = 1_000_000
+#: Sets whose entries a task has written lately, and n-grams that it goes through before it passes their entries on.
+REMEMBERED, GATHERED = 100_000, 500_000
 
 
 def _sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -102,19 +103,21 @@ def index_entries(docs: DataFrame, words: int, percent: int, boundary: int, comm
     sent = docs.sparkSession.sparkContext.broadcast(common)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, done = sent.value, set()
+        often, done, written = sent.value, set(), 0
         maybe = np.zeros(1 << 24, bool)
         maybe[(often >> np.uint64(40)).astype(np.int64)] = True
-        for batch in batches:
-            tokens, items, sizes, bridges, places = [], [], [], [], []
+        parts: list[tuple[np.ndarray, ...]] = []
+
+        def add(found: np.ndarray, bridge: bool, place: np.ndarray) -> None:
+            count = len(found)
+            parts.append((found.view(np.int64), np.full(count, key), np.full(count, size, np.int32), np.full(count, bridge), place.astype(np.int32)))
 
-            def add(found: np.ndarray, bridge: bool, place: np.ndarray) -> None:
-                tokens.append(found)
-                places.append(place.astype(np.int32))
-                items.append(np.full(len(found), key))
-                sizes.append(np.full(len(found), size, np.int32))
-                bridges.append(np.full(len(found), bridge))
+        def gathered() -> pa.RecordBatch:
+            columns = [pa.array(np.concatenate(column)) for column in zip(*parts)]
+            parts.clear()
+            return pa.RecordBatch.from_arrays(columns, ["token", "item", "size", "bridge", "place"])
 
+        for batch in batches:
             for _, ngrams in _sets(batch.column(0), words):
                 key, size = _set_key(ngrams), len(ngrams)
                 if key in done:
@@ -134,10 +137,12 @@ def index_entries(docs: DataFrame, words: int, percent: int, boundary: int, comm
                 if size * 100 >= boundary * percent:
                     first = ngrams[: _prefix(size, percent, 1)]
                     add(first, size < boundary, np.arange(len(first)))
-            if tokens:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(items)), pa.array(np.concatenate(sizes)),
-                     pa.array(np.concatenate(bridges)), pa.array(np.concatenate(places))], ["token", "item", "size", "bridge", "place"])
+                written += len(ngrams)
+                if written > GATHERED:
+                    written = 0
+                    yield gathered()
+        if parts:
+            yield gathered()
 
     return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(entries, "token long, item long, size int, bridge boolean, place int")
 
@@ -231,7 +236,7 @@ def similar_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         most = F.least(F.col(f"{x}.size") - F.col(f"{x}.place"), F.col(f"{y}.size") - F.col(f"{y}.place"))
         return (small * 100 >= large * percent) & ~(F.col(f"{x}.bridge") & F.col(f"{y}.bridge")) & (most * (100 + percent) >= (small + large) * percent)
 
-    roots = link(entries, allowed, verify)
+    roots = link(entries, allowed, verify, F.col("place"))
     rooted = classes.join(roots, classes["key"] == roots["node"], "left").select("key", "least", F.coalesce("root", "key").alias("root"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("key", "component_id")
     return sets.join(named, "key", "left").select(

@@ -175,7 +175,7 @@ def line_groups(docs: DataFrame, edits: int = 2, least: int = 40) -> DataFrame:
     def allowed(x: str, y: str) -> Column:
         return ~(F.col(f"{x}.probe") & F.col(f"{y}.probe"))
 
-    roots = link(shared, allowed, verify)
+    roots = link(shared, allowed, verify, F.col("probe").cast("int"))
     return found.join(roots, found["key"] == roots["node"], "left").select("doc_id", "line_no", "words", F.coalesce("root", "key").alias("group"))
 
 

@@ -2,24 +2,27 @@
 
 Items that are alike share entries of an inverted index. A large group of
 copies would fill an entry with items that are all alike, so comparing every
-two of them is avoided: first each item is compared with one hub per entry,
-which joins nearly all copies; then only items of one entry that are still in
-different components are compared, all of them.
+two of them is avoided: in each round every item is compared with one other
+at most, and most items of an entry with the same one. Some rounds join nearly
+all copies. Entries whose items are all joined are done with; in the others,
+only items that are still apart are compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from blotter.llm.sizes import broadcast_if_small
 from blotter.session import checkpointed
 
-#: Hub rounds are repeated while more than this many pairs per entry row would be left to compare.
-PAIRS_PER_ROW = 4
-HUB_ROUNDS = 3
+#: Rounds go on while more than this many pairs per entry row would be left to compare, and each halves them.
+PAIRS_PER_ROW = 2
 #: Edges of 16 bytes whose components one task finds.
 EDGES_PER_TASK = 3_000_000
 
@@ -97,43 +100,57 @@ def components(edges: DataFrame) -> DataFrame:
         current.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
-def link(entries: DataFrame, allowed: Callable[[str, str], Column], verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link(entries: DataFrame, allowed: Callable[[str, str], Column], verify: Callable[[DataFrame], DataFrame], distance: Column) -> DataFrame:
     """Components (node, root) of the items (column ``item``) of an inverted index.
 
     ``entries`` is a stored table of rows (token, item, ...) with distinct
     items per token. ``allowed(x, y)`` is a cheap condition on two rows with
     those aliases; ``verify`` keeps the rows of a table of pairs (a, b) that
-    pass the exact test. Items without a link are left out.
+    pass the exact test. ``distance`` is 0 or more on a row, and less where its
+    item is alike to more of the others. Items without a link are left out.
     """
     spark = entries.sparkSession
     others = [c for c in entries.columns if c != "token"]
     edges = tested = spark.createDataFrame([], "a long, b long")
-    rooted = entries.withColumn("root", F.col("item"))
-    for turn in range(HUB_ROUNDS):
-        hubs = rooted.groupBy("token").agg(F.max(F.struct(F.xxhash64("item", F.lit(turn)).alias("drawn"), *others, "root")).alias("hub")) \
-            .select("token", "hub.*").drop("drawn")
-        pairs = checkpointed(_pairs(rooted, hubs, allowed).join(tested, ["a", "b"], "left_anti"), "pairs")
+    rooted, before = entries.withColumn("root", F.col("item")), math.inf
+    for turn in count(1):
+        # The nearest item of each token; from round to round nearness counts less and chance more.
+        drawn = F.struct(-F.floor(distance / turn), F.xxhash64("item", F.lit(turn))).alias("drawn")
+        hubs = rooted.groupBy("token").agg(F.max(F.struct(drawn, *others, "root")).alias("hub")).select("token", "hub.*")
+        pairs = checkpointed(_one_each(rooted, hubs, allowed).join(tested, ["a", "b"], "left_anti"), "pairs")
         tested = tested.unionByName(pairs)
         edges = edges.unionByName(checkpointed(verify(pairs), "links"))
         roots = checkpointed(components(edges), "components")
-        rooted = entries.join(roots, entries["item"] == roots["node"], "left").withColumn("root", F.coalesce("root", "item")).drop("node")
+        rooted = checkpointed(rooted.drop("root").join(broadcast_if_small(roots), F.col("item") == F.col("node"), "left")
+                              .withColumn("root", F.coalesce("root", "item")).drop("node"), "open-entries")
         sizes = rooted.groupBy("token", "root").count().groupBy("token").agg(
             F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("within"), F.max(F.struct("count", "root"))["root"].alias("main"))
-        open_lists = checkpointed(sizes.filter("n > 2 AND within < n * n"), "open-lists")
+        open_lists = checkpointed(sizes.filter("within < n * n"), "open-lists")
         left, rows = open_lists.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2), F.sum("n")).first()
         if not left:
             return roots
-        if left <= PAIRS_PER_ROW * rows + 1_000_000:
+        rooted = rooted.join(open_lists.select("token", "main"), "token")
+        if left <= PAIRS_PER_ROW * rows or 2 * left > before:
             break
-    members = rooted.join(open_lists.select("token", "main"), "token")
-    apart = members.filter("root <> main").drop("main")
-    pairs = _pairs(members.drop("main"), apart, allowed).join(tested, ["a", "b"], "left_anti")
+        rooted, before = rooted.drop("main"), left
+    rooted = checkpointed(rooted, "open-entries")
+    pairs = _pairs(rooted.drop("main"), rooted.filter("root <> main").drop("main"), allowed).join(tested, ["a", "b"], "left_anti")
     found = checkpointed(verify(checkpointed(pairs, "pairs")), "links")
     return checkpointed(components(edges.unionByName(found)), "components")
 
 
+def _met(rows: DataFrame, others: DataFrame, allowed: Callable[[str, str], Column]) -> DataFrame:
+    """Rows x and y of one token whose roots differ."""
+    return rows.alias("x").join(others.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.root") != F.col("y.root")) & allowed("x", "y"))
+
+
+def _one_each(rows: DataFrame, hubs: DataFrame, allowed: Callable[[str, str], Column]) -> DataFrame:
+    """Distinct pairs (a < b) of each item and the hub with which it shares most tokens, ties by the higher draw."""
+    met = _met(rows, hubs, allowed).groupBy("x.item", F.col("y.item").alias("hub")).agg(F.count("*").alias("shared"), F.max("y.drawn").alias("drawn"))
+    chosen = met.groupBy("item").agg(F.max(F.struct("shared", "drawn", "hub"))["hub"].alias("hub"))
+    return chosen.select(F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b")).distinct()
+
+
 def _pairs(rows: DataFrame, others: DataFrame, allowed: Callable[[str, str], Column]) -> DataFrame:
     """Distinct pairs (a < b) of rows of one token whose roots differ."""
-    x, y = rows.alias("x"), others.alias("y")
-    return x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.root") != F.col("y.root")) & allowed("x", "y")).select(
-        F.least("x.item", "y.item").alias("a"), F.greatest("x.item", "y.item").alias("b")).distinct()
+    return _met(rows, others, allowed).select(F.least("x.item", "y.item").alias("a"), F.greatest("x.item", "y.item").alias("b")).distinct()
