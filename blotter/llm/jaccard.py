@@ -64,13 +64,13 @@ def set_sizes(docs: DataFrame, words: int) -> DataFrame:
                 size[row], key[row] = len(ngrams), _set_key(ngrams)
                 seen[key[row]] = ngrams
             yield pa.RecordBatch.from_arrays(
-                [pa.array(["set"] * batch.num_rows), batch.column(0), pa.array(size), pa.array(key, mask=size == 0)], ["kind", "doc_id", "size", "key"])
+                [pa.array(["set"] * batch.num_rows, pa.string()), batch.column(0), pa.array(size), pa.array(key, mask=size == 0)], ["kind", "doc_id", "size", "key"])
             if seen:
                 ngrams = np.sort(np.concatenate(list(seen.values())))
                 edges = np.flatnonzero(np.concatenate(([True], ngrams[1:] != ngrams[:-1], [True])))
                 often = np.flatnonzero(np.diff(edges) >= 2)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(["common"] * len(often)), pa.nulls(len(often), pa.int64()), pa.array(np.diff(edges)[often]),
+                    [pa.array(["common"] * len(often), pa.string()), pa.nulls(len(often), pa.int64()), pa.array(np.diff(edges)[often]),
                      pa.array(ngrams[edges[often]].view(np.int64))], ["kind", "doc_id", "size", "key"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
