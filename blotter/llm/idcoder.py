@@ -34,6 +34,7 @@ class _Model:
         self.blocks = blocks
         self.low_bits = low_bits
         self.low_mask = (1 << low_bits) - 1
+        self.most = (1 << TOTAL_BITS) - (1 << (CLASS_BITS + low_bits))  # the guesses leave a part of the range for every id
         lane = np.arange(blocks)
         self.slot_base, self.sure_base, self.count_base, self.bound_base = lane * SLOTS, lane * 4, lane * 256, lane * 257
         self.after_one = np.zeros(blocks * SLOTS, np.int64)
@@ -64,7 +65,9 @@ class _Model:
         self.sure_one, self.sure_two = self.sure_base + (one & 3), self.sure_base + (two & 3)
         self.p_one, self.p_two = self.hit_one.take(self.sure_one), self.hit_two.take(self.sure_two)
         self.end_two = (self.p_two * 3 + self.p_one) * 900 + 64
+        np.minimum(self.end_two, self.most - 64, out=self.end_two)
         self.end_one = self.end_two + (self.p_one * ((1 << TOTAL_BITS) - self.end_two) >> 17) + 64
+        np.minimum(self.end_one, self.most, out=self.end_one)
         self.unit = ((1 << TOTAL_BITS) - self.end_one) >> (CLASS_BITS + self.low_bits)
 
     def part(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
