@@ -140,8 +140,9 @@ def deduplicate_deliveries(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """
     spark = earlier.sparkSession
     known = checkpointed(digest_classes(earlier), "digest-classes")
-    shards = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), known.count() // SHARD_SIZE)
+    new = checkpointed(digest_classes(later), "digest-classes")
+    shards = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), (known.count() + new.count()) // SHARD_SIZE)
     index = checkpointed(build_index(known, shards), "digest-index")
-    classes = merge_delivery(index, digest_classes(later), shards)
+    classes = merge_delivery(index, new, shards)
     kept = F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("keep_id").isNull())
     return earlier.unionByName(later).join(classes, "digest").withColumn("kept", kept)
