@@ -4,7 +4,8 @@ Two lines are alike when at most ``edits`` byte edits turn one into the
 other. Such lines have a segment in common if one of them is cut into
 ``edits + 1`` segments: every line indexes its own segments and looks up the
 substrings that could match a segment of a line that is as long or slightly
-shorter. Candidates are verified with a banded edit distance that handles a
+shorter. Lines that share a segment but whose letters differ too much are never
+paired. Candidates are verified with a banded edit distance that handles a
 diagonal per bit and many pairs per operation.
 """
 
@@ -108,6 +109,18 @@ def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarra
     return result
 
 
+def _letter_counts(lines: list[bytes]) -> np.ndarray:
+    """How many bytes of each line fall into each of eight classes, modulo 256, one count per byte of the result."""
+    counts = [np.bincount(np.frombuffer(line, np.uint8) & 7, minlength=8) for line in lines]
+    return np.array(counts, np.int64).reshape(-1, 8).astype(np.uint8).view("<i8").ravel()
+
+
+def letter_difference(x: Column, y: Column) -> Column:
+    """Total difference of two lines' letter counts, or less where counts exceed 255; an edit adds 2 at most."""
+    terms = [F.abs((F.shiftright(x, shift).bitwiseAND(255) - F.shiftright(y, shift).bitwiseAND(255) + 128).bitwiseAND(255) - 128) for shift in range(0, 64, 8)]
+    return sum(terms[1:], terms[0])
+
+
 def _alike(edits: int):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,9 +176,10 @@ def line_groups(docs: DataFrame, edits: int = 2, least: int = 40) -> DataFrame:
                 keys, at = np.unique(_line_keys(data, starts, ends), return_index=True)
                 hit = bits[(keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
                 lines = [data[a:b].tobytes().lower() for a, b in zip(starts[at[hit]], ends[at[hit]])]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[hit]), pa.array(lines, pa.binary())], ["item", "line"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys[hit]), pa.array(_letter_counts(lines)), pa.array(lines, pa.binary())], ["item", "letters", "line"])
 
-    stored = checkpointed(texts.mapInArrow(wanted, "item long, line binary").dropDuplicates(["item"]), "line-texts")
+    stored = checkpointed(texts.mapInArrow(wanted, "item long, letters long, line binary").dropDuplicates(["item"]), "line-texts")
+    lettered = checkpointed(shared.join(stored.select("item", "letters"), "item").select("token", "item", "probe", "letters"), "shared-segments")
 
     def verify(pairs: DataFrame) -> DataFrame:
         left = stored.select(F.col("item").alias("a"), F.col("line").alias("x"))
@@ -173,9 +187,9 @@ def line_groups(docs: DataFrame, edits: int = 2, least: int = 40) -> DataFrame:
         return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_alike(edits), "a long, b long")
 
     def allowed(x: str, y: str) -> Column:
-        return ~(F.col(f"{x}.probe") & F.col(f"{y}.probe"))
+        return ~(F.col(f"{x}.probe") & F.col(f"{y}.probe")) & (letter_difference(F.col(f"{x}.letters"), F.col(f"{y}.letters")) <= 2 * edits)
 
-    roots = link(shared, allowed, verify, F.col("probe").cast("int"))
+    roots = link(lettered, allowed, verify, F.col("probe").cast("int"))
     return found.join(roots, found["key"] == roots["node"], "left").select("doc_id", "line_no", "words", F.coalesce("root", "key").alias("group"))
 
 

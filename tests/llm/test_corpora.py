@@ -65,12 +65,22 @@ def test_exact_deduplication_over_deliveries(spark):
     assert got == {n: (max(g), len(g), n == max(g)) for g in groups.values() for n in g}
 
 
+def test_shards_grow_with_the_larger_delivery(spark, monkeypatch):
+    monkeypatch.setattr(exact, "SHARD_SIZE", 20)
+    dealt = []
+    monkeypatch.setattr(exact, "build_index", lambda classes, shards, build=exact.build_index: dealt.append(shards) or build(classes, shards))
+    digests = exact.text_digests(documents(spark, ["first"] + [f"text {n}" for n in range(999)] + ["FIRST"]))
+    kept = exact.deduplicate_deliveries(digests.filter("doc_id = 0"), digests.filter("doc_id > 0")).filter("kept").count()
+    assert kept == 1000 and dealt == [50]
+
+
 def test_perfect_hash_is_minimal():
     digests = np.frombuffer(b"".join(hashlib.sha256(str(n).encode()).digest() for n in range(5000)), np.uint64).reshape(-1, 4)
     assert sorted(exact.PerfectHash(digests).slots(digests)) == list(range(5000))
 
 
-@pytest.mark.parametrize("ids", [[5], [0] * 5000, list(range(7000)), [2_000_000, 1] * 30])
+@pytest.mark.parametrize("ids", [
+    [5], [0] * 5000, list(range(7000)), [2_000_000, 1] * 30, [7] * 1500 + list(range(300_000, 300_500)), [9] * 2000 + list(range((1 << 21) - 48, 1 << 21))])
 def test_ids_survive_coding(ids):
     ids = np.array(ids, "<u4")
     sums, coded, low_bits = idcoder.encode_group(ids)
@@ -125,6 +135,49 @@ def test_edit_distance_matches_brute_force():
         assert list(lines.within_edits(*map(list, zip(*pairs)), edits)) == [distance(a, b) <= edits for a, b in pairs]
 
 
+def test_letter_difference_never_exceeds_two_per_edit(spark):
+    draw, pairs = random.Random(6), []
+    for _ in range(400):
+        line = bytearray(draw.choices(b"abcdefgh ", k=draw.randint(3, 2000)))
+        other = bytearray(line)
+        for _ in range(2):
+            at = draw.randrange(len(other))
+            other[at: at + draw.randint(0, 1)] = draw.choices(b"xyz", k=draw.randint(0, 1))
+        pairs.append((bytes(line), bytes(other)))
+    pairs.append((b"a" * 60, b"b" * 60))
+    counts = [lines._letter_counts(list(side)).tolist() for side in zip(*pairs)]
+    got = spark.createDataFrame(list(zip(range(len(pairs)), *counts)), "n int, x long, y long").orderBy("n").select(lines.letter_difference(F.col("x"), F.col("y"))).collect()
+    assert max(r[0] for r in got[:-1]) <= 4 and got[-1][0] == 120
+
+
+def test_line_groups_match_brute_force(spark):
+    """Lines made up for the test; most have close relatives."""
+    draw, texts = random.Random(8), []
+    for _ in range(12):
+        base = draw.choices("abcdefgh ", k=draw.randint(44, 60))
+        for _ in range(12):
+            line = list(base)
+            for _ in range(draw.randint(0, 4)):
+                line[draw.randrange(len(line))] = draw.choice(["", "x", "yz"])
+            texts.append("".join(line))
+    encoded = [text.lower().encode() for text in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        others = [b for b in range(a) if len(encoded[a]) >= 40 and len(encoded[b]) >= 40]
+        for b, alike in zip(others, lines.within_edits([encoded[a]] * len(others), [encoded[b] for b in others], 2)):
+            if alike:
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = [new if r == old else r for r in root]
+    held = defaultdict(set)
+    for row in lines.line_groups(documents(spark, texts)).collect():
+        held[row["group"]].add(row["doc_id"])
+    want = defaultdict(set)
+    for n, r in enumerate(root):
+        if len(encoded[n]) >= 40:
+            want[r].add(n)
+    assert sorted(map(sorted, held.values())) == sorted(map(sorted, want.values())) and len(want) < 130
+
+
 def test_shared_lines_are_cut_but_for_the_first(spark):
     notice = "This made-up notice stands in very many documents, word for word."
     texts = [f"own line {n}\n{notice[:-1]}{'.!'[n % 2]}" for n in range(12)] + [None, "", notice]
