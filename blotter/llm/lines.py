@@ -25,6 +25,8 @@ from blotter.session import checkpointed
 NOT_BREAK = byte_class("0A")
 FILTER_BITS = 25
 PAIR_BYTES = 4_000_000
+#: Lines to cut that are sent to every task; about 50 bytes each at most.
+SENT_LINES = 1_000_000
 
 
 def _long_lines(column: pa.Array, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -110,14 +112,14 @@ def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarra
 
 
 def _letter_counts(lines: list[bytes]) -> np.ndarray:
-    """How many bytes of each line fall into each of eight classes, modulo 256, one count per byte of the result."""
-    counts = [np.bincount(np.frombuffer(line, np.uint8) & 7, minlength=8) for line in lines]
-    return np.array(counts, np.int64).reshape(-1, 8).astype(np.uint8).view("<i8").ravel()
+    """How many bytes of each line fall into each of 32 classes, modulo 16; two numbers per line hold 16 counts each."""
+    counts = np.array([np.bincount(np.frombuffer(line, np.uint8) & 31, minlength=32) for line in lines], np.int64).reshape(-1, 2, 16) & 15
+    return (counts << np.arange(0, 64, 4)).sum(axis=2)
 
 
 def letter_difference(x: Column, y: Column) -> Column:
-    """Total difference of two lines' letter counts, or less where counts exceed 255; an edit adds 2 at most."""
-    terms = [F.abs((F.shiftright(x, shift).bitwiseAND(255) - F.shiftright(y, shift).bitwiseAND(255) + 128).bitwiseAND(255) - 128) for shift in range(0, 64, 8)]
+    """Total difference of 16 letter counts of two lines, or less where a count differs by more than 8; an edit adds 2 at most."""
+    terms = [F.abs((F.shiftright(x, shift).bitwiseAND(15) - F.shiftright(y, shift).bitwiseAND(15) + 8).bitwiseAND(15) - 8) for shift in range(0, 64, 4)]
     return sum(terms[1:], terms[0])
 
 
@@ -176,10 +178,10 @@ def line_groups(docs: DataFrame, edits: int = 2, least: int = 40) -> DataFrame:
                 keys, at = np.unique(_line_keys(data, starts, ends), return_index=True)
                 hit = bits[(keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
                 lines = [data[a:b].tobytes().lower() for a, b in zip(starts[at[hit]], ends[at[hit]])]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[hit]), pa.array(_letter_counts(lines)), pa.array(lines, pa.binary())], ["item", "letters", "line"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys[hit]), *map(pa.array, _letter_counts(lines).T), pa.array(lines, pa.binary())], ["item", "letters", "more_letters", "line"])
 
-    stored = checkpointed(texts.mapInArrow(wanted, "item long, letters long, line binary").dropDuplicates(["item"]), "line-texts")
-    lettered = checkpointed(shared.join(stored.select("item", "letters"), "item").select("token", "item", "probe", "letters"), "shared-segments")
+    stored = checkpointed(texts.mapInArrow(wanted, "item long, letters long, more_letters long, line binary").dropDuplicates(["item"]), "line-texts")
+    lettered = checkpointed(shared.join(stored.drop("line"), "item").select("token", "item", "probe", "letters", "more_letters"), "shared-segments")
 
     def verify(pairs: DataFrame) -> DataFrame:
         left = stored.select(F.col("item").alias("a"), F.col("line").alias("x"))
@@ -187,12 +189,19 @@ def line_groups(docs: DataFrame, edits: int = 2, least: int = 40) -> DataFrame:
         return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_alike(edits), "a long, b long")
 
     def allowed(x: str, y: str) -> Column:
-        return ~(F.col(f"{x}.probe") & F.col(f"{y}.probe")) & (letter_difference(F.col(f"{x}.letters"), F.col(f"{y}.letters")) <= 2 * edits)
+        differences = [letter_difference(F.col(f"{x}.{name}"), F.col(f"{y}.{name}")) for name in ("letters", "more_letters")]
+        return ~(F.col(f"{x}.probe") & F.col(f"{y}.probe")) & (differences[0] + differences[1] <= 2 * edits)
 
     roots = link(lettered, allowed, verify, F.col("probe").cast("int"))
     return found.join(roots, found["key"] == roots["node"], "left").select("doc_id", "line_no", "words", F.coalesce("root", "key").alias("group"))
 
 
+def _sent_if_few(cuts: DataFrame) -> DataFrame:
+    """Mark the cuts for broadcast if they list at most ``SENT_LINES`` lines, which saves a shuffle of all texts."""
+    listed = cuts.agg(F.sum(F.size("cut_lines"))).first()[0] or 0
+    return F.broadcast(cuts) if listed <= SENT_LINES else cuts
+
+
 def remove_shared_lines(docs: DataFrame, edits: int = 2, least: int = 40, places: int = 10, long_words: int = 50) -> DataFrame:
     """Cut repeated lines, but for the first occurrence of each group.
 
@@ -213,6 +222,6 @@ def remove_shared_lines(docs: DataFrame, edits: int = 2, least: int = 40, places
     cuts = removed.groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set("line_no").alias("cut_lines"))
     left = F.filter(F.split("text", "\n", -1), lambda line, at: ~F.array_contains("cut_lines", at.cast("long")))
     text = F.when(F.col("cut_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    joined = seal(docs).join(checkpointed(cuts, "line-cuts"), F.col("other.doc_id") == F.col("cut_id"), "left")
+    joined = seal(docs).join(_sent_if_few(checkpointed(cuts, "line-cuts")), F.col("other.doc_id") == F.col("cut_id"), "left")
     out = joined.withColumn("text", text).filter("cut_lines IS NULL OR trim(text) <> ''")
     return unseal(out, docs.columns, lines_removed=F.when(F.col("cut_lines").isNull(), 0).otherwise(F.size("cut_lines")))

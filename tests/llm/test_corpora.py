@@ -144,10 +144,12 @@ def test_letter_difference_never_exceeds_two_per_edit(spark):
             at = draw.randrange(len(other))
             other[at: at + draw.randint(0, 1)] = draw.choices(b"xyz", k=draw.randint(0, 1))
         pairs.append((bytes(line), bytes(other)))
-    pairs.append((b"a" * 60, b"b" * 60))
-    counts = [lines._letter_counts(list(side)).tolist() for side in zip(*pairs)]
-    got = spark.createDataFrame(list(zip(range(len(pairs)), *counts)), "n int, x long, y long").orderBy("n").select(lines.letter_difference(F.col("x"), F.col("y"))).collect()
-    assert max(r[0] for r in got[:-1]) <= 4 and got[-1][0] == 120
+    pairs.append((b"a" * 7, b"b" * 7))
+    x, y = [lines._letter_counts(list(side)).tolist() for side in zip(*pairs)]
+    rows = [(n, *a, *b) for n, (a, b) in enumerate(zip(x, y))]
+    difference = lines.letter_difference(F.col("a"), F.col("c")) + lines.letter_difference(F.col("b"), F.col("d"))
+    got = spark.createDataFrame(rows, "n int, a long, b long, c long, d long").orderBy("n").select(difference).collect()
+    assert max(r[0] for r in got[:-1]) <= 4 and got[-1][0] == 14
 
 
 def test_line_groups_match_brute_force(spark):
