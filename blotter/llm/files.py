@@ -8,11 +8,17 @@ from pyarrow import fs
 from pyspark import TaskContext
 
 
+def arrow_uri(path: str) -> str:
+    """The path with Hadoop's names of the S3 scheme replaced by the one that Arrow knows."""
+    scheme, mark, rest = path.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else path
+
+
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path[5:].lstrip("/")
     if "://" in path:
-        return fs.FileSystem.from_uri(path)
+        return fs.FileSystem.from_uri(arrow_uri(path))
     return fs.LocalFileSystem(), os.path.abspath(path)
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm import contamination, exact, idcoder, idfiles, jaccard, licenses, lines, packing, preferences, queries, tokens, toxicity, warc
+from blotter.llm import contamination, exact, files, idcoder, idfiles, jaccard, licenses, lines, packing, preferences, queries, tokens, toxicity, warc
 from blotter.llm.automaton import LexiconAutomaton
 from blotter.llm.fmindex import FMIndex
 
@@ -95,10 +95,14 @@ def reference_ids(name, texts, end):
     return [tokenizer.encode(text or "", add_special_tokens=False).ids + [end] for text in texts]
 
 
+def test_object_store_paths_are_known_to_arrow():
+    assert [files.arrow_uri(p) for p in ("s3a://store/a b", "s3n://store/x", "hdfs://host/x", "/tmp/s3a")] == ["s3://store/a b", "s3://store/x", "hdfs://host/x", "/tmp/s3a"]
+
+
 def test_id_files_round_trip(spark, scratch):
     texts = ODD_TEXTS[:-1] + ["tabs\t and  spaces \n\n x's", "  lead"]
-    files = idfiles.write_id_files(documents(spark, texts), f"{scratch}/ids", queries.vocabulary("byte_bpe_50k.json"))
-    got = {r["doc_id"]: (r["start"], list(np.frombuffer(r["ids"], "<u4"))) for r in idfiles.read_id_files(files).collect()}
+    written = idfiles.write_id_files(documents(spark, texts), f"{scratch}/ids", queries.vocabulary("byte_bpe_50k.json"))
+    got = {r["doc_id"]: (r["start"], list(np.frombuffer(r["ids"], "<u4"))) for r in idfiles.read_id_files(written).collect()}
     start, want = 0, {}
     for n, ids in enumerate(reference_ids("byte_bpe_50k.json", texts, 0)):
         want[n], start = (start, ids), start + len(ids)
