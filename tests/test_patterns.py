@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 from oracle import duck_rows, spark_rows
@@ -7,6 +8,7 @@ from blotter.plans import offences as o
 from blotter.plans import patterns as p
 from blotter.plans import shifts as s
 from blotter.plans.sqltext import CURRENT_OFFENCES
+from blotter.session import checkpointed
 
 
 def _grams(t):
@@ -109,3 +111,37 @@ def test_similar_pairs_on_odd_texts(spark):
     assert want and got.keys() <= want.keys()
     assert len(got) >= 0.95 * len(want)
     assert all(abs(got[k] - want[k]) < 1e-12 for k in got)
+
+
+def test_similar_pairs_store_no_pairs_of_texts_that_differ(spark, monkeypatch):
+    from blotter.operators import similarity
+
+    # Made-up words of few syllables: any two texts share about half of their trigrams.
+    draw = random.Random(5)
+    syllables = "ka lo mi tor vex wyn zan pel ost gal hu jor nar qui ren sil tas ul vo fen".split()
+    texts = [" ".join("".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(250)) for _ in range(150)]
+    texts += [text[:-9] + "theft" for text in texts[:7]]
+    stored = []
+
+    def counted(df, *name):
+        table = checkpointed(df, *name)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(similarity, "checkpointed", counted)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {(a, b) for a, b, _ in spark_rows(similarity.similar_pairs(df, "t", 0.6))}
+    assert {tuple(sorted(pair)) for pair in zip(texts[:7], texts[150:])} <= got
+    assert max(stored) <= len(texts)
+
+
+def test_similar_pairs_between_blocks(spark, monkeypatch):
+    from blotter.operators import similarity
+
+    monkeypatch.setattr(similarity, "BLOCK_TEXTS", 7)
+    draw = random.Random(8)
+    texts = sorted({"".join(draw.choices("abc ", k=draw.randint(3, 30))) for _ in range(60)})
+    want = {(a, b): len(_grams(a) & _grams(b)) / len(_grams(a) | _grams(b)) for i, a in enumerate(texts) for b in texts[i + 1:]}
+    want = {pair: value for pair, value in want.items() if value >= 0.4}
+    rows = spark_rows(similarity.similar_pairs(spark.createDataFrame([(t,) for t in texts], "t string"), "t", 0.4))
+    assert want and len(rows) == len(want) and {(a, b): s for a, b, s in rows} == want
