@@ -53,6 +53,15 @@ def _set_key(ngrams: np.ndarray) -> int:
     return int(mix(np.array([mix(ngrams ^ np.uint64(0x5851F42D4C957F2D)).sum() + np.uint64(len(ngrams))], np.uint64)).view(np.int64)[0])
 
 
+def _repeated(sets: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams of two sets or more, and of how many. Empties ``sets``, since a batch has millions of n-grams."""
+    ngrams = np.concatenate(list(sets.values()))
+    sets.clear()
+    ngrams.sort()
+    often, more = np.unique(ngrams[1:][ngrams[1:] == ngrams[:-1]], return_counts=True)
+    return often, more + 1
+
+
 def set_sizes(docs: DataFrame, words: int) -> DataFrame:
     """A row (kind 'set') with the size and name of each document's set, and rows (kind 'common') that
     count n-grams found repeatedly within a batch."""
@@ -66,12 +75,10 @@ def set_sizes(docs: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(["set"] * batch.num_rows, pa.string()), batch.column(0), pa.array(size), pa.array(key, mask=size == 0)], ["kind", "doc_id", "size", "key"])
             if seen:
-                ngrams = np.sort(np.concatenate(list(seen.values())))
-                edges = np.flatnonzero(np.concatenate(([True], ngrams[1:] != ngrams[:-1], [True])))
-                often = np.flatnonzero(np.diff(edges) >= 2)
+                ngrams, repeats = _repeated(seen)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(["common"] * len(often), pa.string()), pa.nulls(len(often), pa.int64()), pa.array(np.diff(edges)[often]),
-                     pa.array(ngrams[edges[often]].view(np.int64))], ["kind", "doc_id", "size", "key"])
+                    [pa.array(["common"] * len(ngrams), pa.string()), pa.nulls(len(ngrams), pa.int64()), pa.array(repeats),
+                     pa.array(ngrams.view(np.int64))], ["kind", "doc_id", "size", "key"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         describe, "kind string, doc_id long, size long, key long")

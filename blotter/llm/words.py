@@ -1,7 +1,7 @@
 """Hashed words and word n-grams of Arrow text columns, computed on whole buffers.
 
 Words are runs of bytes of one class, compared after lower-casing A-Z only.
-Every function works on slices of a few megabytes, so memory does not depend
+Every function works on slices of half a megabyte, so memory does not depend
 on the number of rows in a batch.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = (1 << 21) - 1
+SLICE_BYTES = (1 << 19) - 1
 BASE = 0x9E3779B97F4A7C15 | 1
 U64 = np.uint64
 

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -323,3 +324,18 @@ def test_texts_encoded_in_pieces_keep_their_ids(name):
     assert encoder.pieces is not None
     whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
     assert encoder.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
+
+
+def test_repeated_ngrams_are_counted_in_place():
+    draw = np.random.default_rng(3)
+    sets = {key: np.unique(draw.integers(0, 1 << 40, 20_000).astype(np.uint64)) for key in range(50)}
+    sets[50] = np.sort(np.concatenate((sets[0][:10], sets[1][:5])))
+    sets[51] = sets[0][:3].copy()
+    values, counts = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+    size = sum(ngrams.nbytes for ngrams in sets.values())
+    tracemalloc.start()
+    often, repeats = jaccard._repeated(sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert often.tolist() == values[counts > 1].tolist() and repeats.tolist() == counts[counts > 1].tolist()
+    assert peak < 1.5 * size
