@@ -2,9 +2,10 @@
 
 Items that are alike share entries of an inverted index. A large group of
 copies would fill an entry with items that are all alike, so comparing every
-two of them is avoided: in each round every item is compared with one other
-at most, and most items of an entry with the same one. Some rounds join nearly
-all copies. Entries whose items are all joined are done with; in the others,
+two of them is avoided. Entries of a few items are compared in full and done
+with. In the others, every item is compared with one other at most in each
+round, and most items of an entry with the same one. Some rounds join nearly
+all copies. Entries whose items are all joined are done with; in those left,
 only items that are still apart are compared.
 """
 
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from blotter.llm.sizes import broadcast_if_small
 from blotter.session import checkpointed
 
+#: Items of lists up to this length are compared pair by pair at once; most lists of a large index are that short.
+SHORT_LIST = 4
 #: Rounds go on while more than this many pairs per entry row would be left to compare, and each halves them.
 PAIRS_PER_ROW = 2
 #: Edges of 16 bytes whose components one task finds.
@@ -109,19 +112,15 @@ def link(entries: DataFrame, allowed: Callable[[str, str], Column], verify: Call
     pass the exact test. ``distance`` is 0 or more on a row, and less where its
     item is alike to more of the others. Items without a link are left out.
     """
-    spark = entries.sparkSession
     others = [c for c in entries.columns if c != "token"]
-    edges = tested = spark.createDataFrame([], "a long, b long")
-    rooted, before = entries.withColumn("root", F.col("item")), math.inf
+    lists = entries.groupBy("token").agg(F.count("*").alias("n"))
+    short = entries.join(lists.filter(F.col("n") <= SHORT_LIST), "token", "left_semi").withColumn("root", F.col("item"))
+    tested = checkpointed(_pairs(short, short, lambda x, y: (F.col(f"{x}.item") < F.col(f"{y}.item")) & allowed(x, y)), "pairs")
+    edges = checkpointed(verify(tested), "links")
+    rooted, before = checkpointed(entries.join(lists.filter(F.col("n") > SHORT_LIST), "token", "left_semi"), "open-entries"), math.inf
     for turn in count(1):
-        # The nearest item of each token; from round to round nearness counts less and chance more.
-        drawn = F.struct(-F.floor(distance / turn), F.xxhash64("item", F.lit(turn))).alias("drawn")
-        hubs = rooted.groupBy("token").agg(F.max(F.struct(drawn, *others, "root")).alias("hub")).select("token", "hub.*")
-        pairs = checkpointed(_one_each(rooted, hubs, allowed).join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = tested.unionByName(pairs)
-        edges = edges.unionByName(checkpointed(verify(pairs), "links"))
         roots = checkpointed(components(edges), "components")
-        rooted = checkpointed(rooted.drop("root").join(broadcast_if_small(roots), F.col("item") == F.col("node"), "left")
+        rooted = checkpointed(rooted.join(broadcast_if_small(roots), F.col("item") == F.col("node"), "left")
                               .withColumn("root", F.coalesce("root", "item")).drop("node"), "open-entries")
         sizes = rooted.groupBy("token", "root").count().groupBy("token").agg(
             F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("within"), F.max(F.struct("count", "root"))["root"].alias("main"))
@@ -132,9 +131,15 @@ def link(entries: DataFrame, allowed: Callable[[str, str], Column], verify: Call
         rooted = rooted.join(open_lists.select("token", "main"), "token")
         if left <= PAIRS_PER_ROW * rows or 2 * left > before:
             break
-        rooted, before = rooted.drop("main"), left
-    rooted = checkpointed(rooted, "open-entries")
-    pairs = _pairs(rooted.drop("main"), rooted.filter("root <> main").drop("main"), allowed).join(tested, ["a", "b"], "left_anti")
+        before = left if turn > 1 else math.inf  # the first round has nothing to be measured by
+        # The nearest item of each token; from round to round nearness counts less and chance more.
+        drawn = F.struct(-F.floor(distance / turn), F.xxhash64("item", F.lit(turn))).alias("drawn")
+        hubs = rooted.groupBy("token").agg(F.max(F.struct(drawn, *others, "root")).alias("hub")).select("token", "hub.*")
+        pairs = checkpointed(_one_each(rooted, hubs, allowed).join(tested, ["a", "b"], "left_anti"), "pairs")
+        tested = tested.unionByName(pairs)
+        edges = edges.unionByName(checkpointed(verify(pairs), "links"))
+        rooted = rooted.drop("root", "main")
+    pairs = _pairs(rooted, rooted.filter("root <> main"), allowed).join(tested, ["a", "b"], "left_anti")
     found = checkpointed(verify(checkpointed(pairs, "pairs")), "links")
     return checkpointed(components(edges.unionByName(found)), "components")
 
