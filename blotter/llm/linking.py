@@ -128,7 +128,7 @@ def link(entries: DataFrame, allowed: Callable[[str, str], Column], verify: Call
         left, rows = open_lists.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2), F.sum("n")).first()
         if not left:
             return roots
-        rooted = rooted.join(open_lists.select("token", "main"), "token")
+        rooted = checkpointed(rooted.join(open_lists.select("token", "main"), "token"), "open-entries")
         if left <= PAIRS_PER_ROW * rows or 2 * left > before:
             break
         before = left if turn > 1 else math.inf  # the first round has nothing to be measured by

@@ -36,3 +36,8 @@ def check_components(spark, lists, kind):
 def test_short_lists_are_done_with_at_once(spark, stored):
     check_components(spark, [range(n, n + 2 + n % 3) for n in range(0, 200, 2)], lambda item: item // 2 % 5)
     assert not sum(rows for name, rows, _ in stored if name == "open-entries")
+
+
+def test_items_still_apart_are_looked_up_once_a_round(spark, stored):
+    check_components(spark, [range(60), range(30, 90)], lambda item: item % 45)
+    assert {name for name, _, files in stored if any("/open-lists/" in file for file in files)} == {"open-entries"}
