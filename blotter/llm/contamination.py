@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from blotter.llm.fmindex import FMIndex
+from blotter.llm.memory import returns_memory
 from blotter.llm.sealing import seal, unseal
 from blotter.llm.words import ALPHANUMERIC, mix, span_hashes, text_slices, word_spans
 
@@ -153,6 +154,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, text_
 
 
 def _searcher(sent, drop_text: bool):
+    @returns_memory
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.schema.names

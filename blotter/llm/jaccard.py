@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from blotter.llm.linking import link, shared_entries
+from blotter.llm.memory import returns_memory
 from blotter.llm.sizes import broadcast_if_small
 from blotter.llm.words import SPACED, mix, ngram_hashes, span_hashes, text_slices, word_spans
 from blotter.session import checkpointed
@@ -66,6 +67,7 @@ def set_sizes(docs: DataFrame, words: int) -> DataFrame:
     """A row (kind 'set') with the size and name of each document's set, and rows (kind 'common') that
     count n-grams found repeatedly within a batch."""
 
+    @returns_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, key, seen = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64), {}
@@ -109,6 +111,7 @@ def index_entries(docs: DataFrame, words: int, percent: int, boundary: int, comm
     ``place`` counts the n-grams of the set that come before."""
     sent = docs.sparkSession.sparkContext.broadcast(common)
 
+    @returns_memory
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, done, written = sent.value, set(), 0
         maybe = np.zeros(1 << 24, bool)
@@ -155,6 +158,7 @@ def index_entries(docs: DataFrame, words: int, percent: int, boundary: int, comm
 
 
 def _stored_sets(docs: DataFrame, words: int) -> DataFrame:
+    @returns_memory
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(_set_key(ngrams), ngrams.tobytes()) for _, ngrams in _sets(batch.column(0), words)]
@@ -172,6 +176,7 @@ def _common(left: pa.Scalar, right: pa.Scalar) -> tuple[int, int]:
 
 
 def _similar(percent: int):
+    @returns_memory
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [_common(x, y) for x, y in zip(batch.column("x"), batch.column("y"))]
@@ -183,6 +188,7 @@ def _similar(percent: int):
 def _possible(percent: int):
     """Drop pairs whose listed n-grams differ so much that the sets cannot be similar."""
 
+    @returns_memory
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -194,6 +200,7 @@ def _possible(percent: int):
     return check
 
 
+@returns_memory
 def _packed_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         packed = [np.array(tokens, np.int64).tobytes() if tokens else None for tokens in batch.column("tokens").to_pylist()]

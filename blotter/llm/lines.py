@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from blotter.llm.linking import link, shared_entries
+from blotter.llm.memory import returns_memory
 from blotter.llm.sealing import seal, unseal
 from blotter.llm.words import SPACED, byte_class, mix, span_hashes, text_slices, word_spans
 from blotter.session import checkpointed
@@ -124,6 +125,7 @@ def letter_difference(x: Column, y: Column) -> Column:
 
 
 def _alike(edits: int):
+    @returns_memory
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = batch.column(2).to_pylist(), batch.column(3).to_pylist()
@@ -154,12 +156,14 @@ def line_groups(docs: DataFrame, edits: int = 2, least: int = 40) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col("text").cast("string").alias("text"))
 
+    @returns_memory
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, starts, ends, rows, numbers in _long_lines(batch.column(1), least):
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows + first)), pa.array(numbers), pa.array(_word_counts(data, starts, ends)),
                                                   pa.array(_line_keys(data, starts, ends))], ["doc_id", "line_no", "words", "key"])
 
+    @returns_memory
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, starts, ends, _, _ in _long_lines(batch.column(0), least):
@@ -171,6 +175,7 @@ def line_groups(docs: DataFrame, edits: int = 2, least: int = 40) -> DataFrame:
     shared = checkpointed(shared_entries(texts.mapInArrow(entries, "token long, item long, probe boolean")), "shared-segments")
     sent = spark.sparkContext.broadcast(np.packbits(_key_filter(shared.select("item"))))
 
+    @returns_memory
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(sent.value).astype(bool)
         for batch in batches:

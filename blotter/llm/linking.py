@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from blotter.llm.memory import returns_memory
 from blotter.llm.sizes import broadcast_if_small
 from blotter.session import checkpointed
 
@@ -36,6 +37,7 @@ def shared_entries(entries: DataFrame) -> DataFrame:
     Of rows with equal token and item the first in the order of the other columns stays.
     """
 
+    @returns_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, matched = None, False  # the last row so far, and whether the one before has its token
         for batch in batches:
@@ -55,6 +57,7 @@ def shared_entries(entries: DataFrame) -> DataFrame:
     return entries.repartition("token").sortWithinPartitions(*entries.columns).mapInArrow(keep, entries.schema)
 
 
+@returns_memory
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find over all edges of one task."""
     root: dict[int, int] = {}

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
+from blotter.llm.memory import returns_memory
 from blotter.llm.sizes import broadcast_if_small
 from blotter.llm.tokens import encoder
 from blotter.session import fresh_dir
@@ -36,6 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
     """
     step = -(-length // CLASSES)
 
+    @returns_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, made, ranks = TaskContext.get().partitionId(), 0, np.zeros(CLASSES + 1, np.int64)
         for batch in batches:

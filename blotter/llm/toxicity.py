@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from blotter.llm.automaton import LexiconAutomaton
+from blotter.llm.memory import returns_memory
 from blotter.llm.sealing import seal, unseal
 from blotter.llm.sizes import broadcast_if_small
 from blotter.session import checkpointed
@@ -44,6 +45,7 @@ class Model(NamedTuple):
 def term_counts(labelled: DataFrame) -> DataFrame:
     """(term, toxic, clean): documents of either label with each word and word beginning."""
 
+    @returns_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic, clean = Counter(), Counter()
@@ -123,6 +125,7 @@ def fit(labelled: DataFrame, sample_rows: int = 20_000) -> Model:
     terms, weights = learn_terms(labelled)
     sent = labelled.sparkSession.sparkContext.broadcast((terms, weights))
 
+    @returns_memory
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(*sent.value)
         for batch in batches:
@@ -159,6 +162,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", keep_text: bool
     sealed = seal(docs, text_col)
     kept = ["text", "other"] if keep_text else ["other"]
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         scanner = Scanner(model.terms, model.weights)
