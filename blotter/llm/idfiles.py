@@ -21,7 +21,7 @@ from blotter.llm.idcoder import BLOCK_IDS, GROUP_BLOCKS, decode_group, encode_gr
 from blotter.llm.tokens import encoder
 from blotter.session import checkpointed
 
-MAGIC = b"idblock1"
+MAGIC = b"idblock2"
 GROUP_IDS = BLOCK_IDS * GROUP_BLOCKS
 GROUP_HEAD = struct.Struct("<QII")
 NO_ID = -(1 << 63)
@@ -39,9 +39,10 @@ class IdWriter:
         self.doc_ids: list[int] = []
         self.lengths: list[int] = []
 
-    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
-        self.doc_ids.append(NO_ID if doc_id is None else doc_id)
-        self.lengths.append(len(ids))
+    def add(self, doc_ids: list[int | None], lengths: np.ndarray, ids: np.ndarray) -> None:
+        """Append documents whose ids follow one another in ``ids``."""
+        self.doc_ids += [NO_ID if doc_id is None else doc_id for doc_id in doc_ids]
+        self.lengths += lengths.tolist()
         self.total += len(ids)
         self.pending.append(ids)
         self.waiting += len(ids)
@@ -53,9 +54,9 @@ class IdWriter:
             self.pending, self.waiting = [ids[full:].copy()], len(ids) - full
 
     def _group(self, ids: np.ndarray) -> None:
-        sums, coded, low_bits = encode_group(ids)
-        self.file.write(GROUP_HEAD.pack(len(ids), len(coded), low_bits))
-        self.file.write(sums.tobytes() + np.array(list(map(len, coded)), "<u4").tobytes())
+        sums, coded, frequencies = encode_group(ids)
+        self.file.write(GROUP_HEAD.pack(len(ids), len(coded), len(frequencies)))
+        self.file.write(frequencies + sums.tobytes() + np.array(list(map(len, coded)), "<u4").tobytes())
         self.file.write(b"".join(coded))
 
     def close(self) -> None:
@@ -84,10 +85,11 @@ def read_ids(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
             while left > len(ids) - used:
                 parts.append(ids[used:])
                 left -= len(ids) - used
-                count, blocks, low_bits = GROUP_HEAD.unpack(file.read(GROUP_HEAD.size))
+                count, blocks, size = GROUP_HEAD.unpack(file.read(GROUP_HEAD.size))
+                frequencies = file.read(size)
                 sums = np.frombuffer(file.read(4 * blocks), "<u4")
                 coded = [file.read(int(n)) for n in np.frombuffer(file.read(4 * blocks), "<u4")]
-                ids, used = decode_group(count, low_bits, sums, coded), 0
+                ids, used = decode_group(count, frequencies, sums, coded), 0
             parts.append(ids[used: used + left])
             used += left
             yield None if doc_id == NO_ID else doc_id, np.concatenate(parts)
@@ -104,12 +106,11 @@ def write_id_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, writer = TaskContext.get().partitionId(), None
         for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                part = batch.slice(first, 512)
+            doc_ids, done = batch.column(0).to_pylist(), 0
+            for lengths, ids in encoder(tokenizer).encode_column(batch.column(1)):
                 writer = writer or IdWriter(f"{folder}/part-{number:06d}.ids")
-                texts = [text or "" for text in part.column(1).to_pylist()]
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder(tokenizer).encode(texts)):
-                    writer.add(doc_id, np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id)))
+                writer.add(doc_ids[done: done + len(lengths)], lengths + 1, np.insert(ids, np.cumsum(lengths), end_id))
+                done += len(lengths)
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pydict({

@@ -326,6 +326,37 @@ def test_texts_encoded_in_pieces_keep_their_ids(name):
     assert encoder.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
 
 
+def test_new_words_are_encoded_together():
+    encoder = tokens.TokenEncoder(queries.vocabulary("byte_bpe_50k.json"))
+    tokenizer, given = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    texts = [f"see w{n}x, (w{n}x) and\nw{n}x.y" for n in range(3000)]
+    whole = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    encoder.tokenizer = Counted()
+    assert encoder.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
+    assert len(given) < 50
+
+
+def test_columns_are_encoded_from_any_row_on():
+    encoder = tokens.TokenEncoder(queries.vocabulary("byte_bpe_50k.json"))
+    assert [(n.tolist(), ids.tolist()) for n, ids in encoder.encode_column(pa.array(["", None]))] == [([0, 0], [])]
+    column = pa.array(["left out", "one two", None, "", "three", "left out"])[1:5]
+    (lengths, ids), = encoder.encode_column(column)
+    want = [encoder.tokenizer.encode(text or "").ids for text in column.to_pylist()]
+    assert lengths.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
+
+
+def test_frequent_ids_take_few_bytes():
+    ids = np.minimum(np.random.default_rng(4).geometric(0.02, 50_000) * 151, 50_000).astype("<u4")
+    _, coded, frequencies = idcoder.encode_group(ids)
+    assert len(frequencies) + sum(map(len, coded)) < 1.05 * len(ids)
+
+
 def test_repeated_ngrams_are_counted_in_place():
     draw = np.random.default_rng(3)
     sets = {key: np.unique(draw.integers(0, 1 << 40, 20_000).astype(np.uint64)) for key in range(50)}
