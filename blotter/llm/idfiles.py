@@ -85,8 +85,8 @@ def read_ids(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
             while left > len(ids) - used:
                 parts.append(ids[used:])
                 left -= len(ids) - used
-                count, blocks, size = GROUP_HEAD.unpack(file.read(GROUP_HEAD.size))
-                frequencies = file.read(size)
+                count, blocks, table = GROUP_HEAD.unpack(file.read(GROUP_HEAD.size))
+                frequencies = file.read(table)
                 sums = np.frombuffer(file.read(4 * blocks), "<u4")
                 coded = [file.read(int(n)) for n in np.frombuffer(file.read(4 * blocks), "<u4")]
                 ids, used = decode_group(count, frequencies, sums, coded), 0
